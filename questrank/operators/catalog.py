@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from ..sources.payloads import (description_columns, item_columns, media_columns,
                                 parsed_payloads, unwrap_payloads)
 
@@ -92,6 +93,9 @@ def clean_catalog(merged: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFra
                     .otherwise(F.lit(0.0)))
         .where((F.col("total_ratings") > 10) | (F.col("total_ratings") == 0))
     )
+    # Materialised once: both the maximum and the scored rows read it, and
+    # re-deriving it would parse every payload twice.
+    cleaned = cut_lineage(cleaned)
     max_total = cleaned.agg(F.max("total_ratings").alias("_max_total"))
     scored = (
         cleaned.crossJoin(F.broadcast(max_total))

@@ -50,7 +50,7 @@ def _tile_top_k(k: int, exclude_self: bool, scorer: str, wc: float, wq: float):
             return empty
         right = right.sort_values("appid", kind="stable").reset_index(drop=True)
         q = np.vstack(left["vec"].to_numpy()).astype(np.float64)
-        m = np.vstack(right["vec"].to_numpy()).astype(np.float64)
+        m = np.vstack(right["ivec"].to_numpy()).astype(np.float64)
         sim = q @ m.T
         qids = left["qid"].to_numpy(dtype=np.int64)
         ids = right["appid"].to_numpy(dtype=np.int64)
@@ -104,7 +104,9 @@ def pairwise_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: b
     qcols = ["qid", "vec"] + (["best"] if scorer == "hybrid" else [])
     icols = ["appid", "vec"] + (["quality_norm"] if scorer == "hybrid" else [])
     q = queries.select(*qcols)
-    it = items.select(*icols)
+    # The item vector gets its own name so that a query side derived from the
+    # same table (all-pairs neighbours) never shares the column with it.
+    it = items.select(*[F.col(c).alias("ivec") if c == "vec" else F.col(c) for c in icols])
     bq = _blocks(q.count(), block_rows)
     bi = _blocks(it.count(), block_rows)
     left = (q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)))

@@ -39,13 +39,21 @@ def tokens(text: Column, stop_words: list[str] | None = None) -> Column:
     return F.filter(toks, lambda t: ~F.array_contains(stops, t))
 
 
-def terms(text: Column, stop_words: list[str] | None = None) -> Column:
-    """Unigrams and bigrams of adjacent remaining tokens."""
-    toks = tokens(text, stop_words)
-    bigrams = F.when(F.size(toks) >= 2, F.transform(
-        F.sequence(F.lit(1), F.size(toks) - 1), lambda i: F.concat(toks[i - 1], F.lit(" "), toks[i]))
-    ).otherwise(F.array().cast("array<string>"))
-    return F.concat(toks, bigrams)
+def with_terms(texts: DataFrame, stop_words: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Add ``terms``: unigrams and bigrams of adjacent remaining tokens of ``text``.
+
+    Tokens are materialised as a column first and referenced several times,
+    so the optimizer keeps them computed once per row instead of inlining the
+    tokenizer into the per-element bigram function.
+    """
+    cols = keep if keep is not None else ["appid"]
+    toks = texts.select(*cols, tokens(F.col("text"), stop_words).alias("toks"))
+    t = F.col("toks")
+    n = F.size(t)
+    bigrams = F.when(n >= 2, F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+                                         lambda i: F.concat(F.element_at(t, i), F.lit(" "), F.element_at(t, i + 1)))
+                     ).otherwise(F.array().cast("array<string>"))
+    return toks.select(*cols, F.when(n >= 0, F.concat(t, bigrams)).alias("terms"))
 
 
 def tfidf_vocabulary(texts: DataFrame, size: int = 100, stop_words: list[str] | None = None) -> DataFrame:
@@ -53,7 +61,7 @@ def tfidf_vocabulary(texts: DataFrame, size: int = 100, stop_words: list[str] |
 
     ``index`` is the position in ascending term order; ``idf = ln((1+N)/(1+df)) + 1``.
     """
-    exploded = texts.select("appid", F.explode(terms(F.col("text"), stop_words)).alias("term"))
+    exploded = with_terms(texts, stop_words).select("appid", F.explode("terms").alias("term"))
     per_item = exploded.groupBy("term", "appid").agg(F.count(F.lit(1)).alias("c"))
     per_term = per_item.groupBy("term").agg(F.sum("c").alias("total"), F.count(F.lit(1)).alias("df"))
     top = per_term.orderBy(F.desc("total"), F.col("term")).limit(size)
@@ -72,10 +80,12 @@ def tfidf_vectors(texts: DataFrame, vocabulary: DataFrame, stop_words: list[str]
     packed = vocabulary.agg(F.sort_array(F.collect_list(F.struct("index", "term", "idf"))).alias("v"))
     packed = packed.select(F.map_from_arrays(F.col("v.term"), F.col("v.index")).alias("vmap"),
                            F.col("v.idf").alias("vidf"))
-    with_vocab = texts.crossJoin(F.broadcast(packed))
-    idx = F.filter(F.transform(terms(F.col("text"), stop_words), lambda t: F.try_element_at(F.col("vmap"), t)),
-                   lambda i: i.isNotNull())
-    raw = F.transform(F.col("vidf"), lambda w, i: F.size(F.filter(idx, lambda x: x == i)) * w)
+    # The vocabulary is ``size`` rows packed into one row, so this broadcast is bounded by ``size``.
+    with_vocab = with_terms(texts, stop_words).crossJoin(F.broadcast(packed))
+    looked_up = F.transform(F.col("terms"), lambda t: F.try_element_at(F.col("vmap"), t))
+    idx = with_vocab.select("appid", "vidf", F.filter(looked_up, lambda i: i.isNotNull()).alias("idx"))
+    ix = F.col("idx")
+    raw = F.when(F.size(ix) >= 0, F.transform(F.col("vidf"), lambda w, i: F.size(F.filter(ix, lambda x: x == i)) * w))
     nrm = F.sqrt(F.aggregate(F.col("raw"), F.lit(0.0), lambda acc, x: acc + x * x))
-    return (with_vocab.select("appid", raw.alias("raw"))
+    return (idx.select("appid", raw.alias("raw"))
             .select("appid", F.when(nrm > 0, F.transform("raw", lambda x: x / nrm)).otherwise(F.col("raw")).alias("vec")))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.catalog import build_catalog, eligible_catalog
+from ..session import spread
 from ..sources.tables import read_table
 
 
 def payloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The landed store and statistics payload tables."""
-    return read_table(spark, data_dir, "store_payloads"), read_table(spark, data_dir, "stats_payloads")
+    return (spread(read_table(spark, data_dir, "store_payloads"), "appid"),
+            spread(read_table(spark, data_dir, "stats_payloads"), "appid"))
 
 
 def cleaned_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

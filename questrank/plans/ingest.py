@@ -50,3 +50,12 @@ def extract_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_tag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.extract_tag_matrix(pl.unwrap_payloads(*payloads(spark, data_dir)),
                                  read_table(spark, data_dir, "tag_vocabulary"))
+
+
+# Reference SQL (DuckDB dialect) stating what ``parse_app_list`` returns.
+PARSE_APP_LIST_SQL = """
+WITH t AS (SELECT trim(appid, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS raw, name, listed_at
+           FROM app_list)
+SELECT TRY_CAST(raw AS BIGINT) AS appid, name, listed_at FROM t
+WHERE regexp_full_match(raw, '[0-9]+') AND TRY_CAST(raw AS BIGINT) IS NOT NULL
+"""

@@ -21,6 +21,7 @@ def build_session(master: str | None = None, app_name: str = "questrank",
         builder = builder.master(master)
     builder = (
         builder.config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -59,4 +60,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost executor recomputes from the checkpoint rather than from raw input.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist()
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return cut
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan yields fewer partitions than the cluster has cores.
+
+    A large landing folder already splits into many scan tasks and is left
+    alone; a few big files (one row group each) would otherwise parse their
+    JSON in a single task.  The key partitioning is the one the following
+    per-key aggregation needs, so it adds no second shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
