@@ -169,12 +169,6 @@ def selected_items(interactions: DataFrame, cap: int = 20) -> DataFrame:
     return _sorted_by_user(rel).mapInPandas(_fold_selections(cap), "user_id long, pos int, appid long")
 
 
-def _genre_tokens(genres) -> list[str]:
-    if genres is None:
-        return []
-    return [t.strip() for t in genres.split(";") if t.strip()]
-
-
 def _fold_favorites(cap: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         user, fav = None, []
@@ -195,7 +189,9 @@ def _fold_favorites(cap: int):
                 if action == "set_favorites":
                     fav = genres.split(";")[:cap] if genres else []
                 elif action == "view":
-                    for g in _genre_tokens(genres):
+                    # Trimmed, non-empty ';' tokens of the viewed item's genres.
+                    tokens = [t.strip() for t in genres.split(";") if t.strip()] if genres else []
+                    for g in tokens:
                         if g not in fav:
                             fav.append(g)
                     if len(fav) > cap:

@@ -70,12 +70,17 @@ def route_candidates(requests: DataFrame, vectors: DataFrame, catalog: DataFrame
     """
     eligible_ids = catalog.select(F.col("appid").alias("seed"))
     req = requests.select("request_id", "seed", "selected")
-    seeded = req.join(eligible_ids, "seed", "left_semi")
-    rest = req.join(seeded.select("request_id"), "request_id", "left_anti")
-    sel_flag = (rest.select("request_id", F.explode("selected").alias("seed"))
-                .join(eligible_ids, "seed", "left_semi").select("request_id").distinct())
-    selecting = rest.join(sel_flag, "request_id", "left_semi")
-    popular_req = rest.join(sel_flag, "request_id", "left_anti")
+    seed_ok = eligible_ids.withColumn("seed_ok", F.lit(True))
+    sel_ok = (req.select("request_id", F.explode("selected").alias("seed"))
+              .join(eligible_ids, "seed", "left_semi").select("request_id").distinct()
+              .withColumn("sel_ok", F.lit(True)))
+    routed = req.join(seed_ok, "seed", "left").join(sel_ok, "request_id", "left").select(
+        "request_id", "seed", "selected",
+        F.when(F.col("seed_ok"), F.lit("seed")).when(F.col("sel_ok"), F.lit("selection"))
+        .otherwise(F.lit("popular")).alias("route"))
+    seeded = routed.where(F.col("route") == "seed")
+    selecting = routed.where(F.col("route") == "selection")
+    popular_req = routed.where(F.col("route") == "popular")
 
     if lists is None:
         seeds = seeded.select("seed").unionByName(last_selections(selecting).select("seed"))

@@ -138,12 +138,12 @@ def recommend_from_history(spark: SparkSession, data_dir: str, n: int = 10) -> D
     favs = h.favorite_genres(ev).groupBy("user_id").agg(F.collect_list("genre").alias("favs"))
     users = (elig.join(sel_list, "user_id", "left").join(old_list, "user_id", "left")
              .join(devices, "user_id", "left").join(favs, "user_id", "left"))
-    req = users.select(
+    req = cut_lineage(users.select(
         F.col("user_id").alias("request_id"), "user_id", F.lit(None).cast("bigint").alias("seed"),
         F.when(F.size("sel") > 0, F.col("sel")).otherwise(F.col("old")).alias("selected"), "device",
         F.lit(None).cast("string").alias("time_of_day"), F.lit(None).cast("string").alias("location"),
         F.lit(None).cast("string").alias("weather"), F.lit(None).cast("string").alias("mood"),
-        F.lit(None).cast("map<string,double>").alias("weights"), "favs")
+        F.lit(None).cast("map<string,double>").alias("weights"), "favs"))
     cands = cut_lineage(rc.route_candidates(req, f.vectors, f.catalog, n))
     top = rc.recommend_in_context(cands, req, f.catalog, n)
     seen = views.select("user_id", "appid").unionByName(sel.select("user_id", "appid")).distinct()

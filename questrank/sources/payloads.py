@@ -70,8 +70,13 @@ def unwrap_payloads(store_payloads: DataFrame, stats_payloads: DataFrame) -> Dat
     store_fetch_id, store_fetched_at, stats_fetch_id, stats_fetched_at,
     data, stats``.
     """
-    store = _earliest(usable_store(store_payloads), "data", "store")
-    stats = _earliest(usable_stats(stats_payloads), "stats", "stats")
+    return pair_earliest(usable_store(store_payloads), usable_stats(stats_payloads))
+
+
+def pair_earliest(store_rows: DataFrame, stats_rows: DataFrame) -> DataFrame:
+    """Join the earliest usable store row and the earliest usable statistics row of each item."""
+    store = _earliest(store_rows, "data", "store")
+    stats = _earliest(stats_rows, "stats", "stats")
     return store.join(stats, "appid", "inner")
 
 
