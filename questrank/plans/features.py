@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import analytics as an
+from ..operators import embeddings as em
 from ..operators import item_vectors as iv
 from ..operators import similarity as sim
 from ..operators import text_features as tf
-from ..session import cut_lineage
+from ..session import cut_lineage, shared_dir
+from ..streaming.sinks import table_exists
 from ..sources.tables import read_table
 from .common import eligible
 
@@ -52,10 +56,62 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every eligible item, its ten most similar other items (exact, all pairs in tiles)."""
-    f = tfidf_features(spark, data_dir)
-    res = sim.cosine_top_k(f.vectors.withColumnRenamed("appid", "qid"), f.vectors, k=10, exclude_self=True)
-    return res.select(F.col("qid").alias("seed"), "rank", "appid", "sim")
+    """For every eligible item, its ten most similar other items (exact, all pairs in tiles).
+
+    Built through ``materialize_features``, so vectors and neighbours are
+    stored and reused while the catalog texts stay unchanged.
+    """
+    return materialize_features(spark, data_dir)
+
+
+def materialize_features(spark: SparkSession, data_dir: str, root: str | None = None, k: int = 10,
+                         size: int = 100) -> DataFrame:
+    """Build and store TF-IDF vectors and top-k neighbours, or reuse stored ones.
+
+    Stored tables live under ``root/kind=tfidf/fingerprint=<hash>``: the hash
+    covers every eligible item's id and text plus the vocabulary size and k,
+    so any changed text, added or removed item or parameter builds anew.  If
+    only the neighbours are missing they are rebuilt from the stored vectors.
+    """
+    base = root or os.path.join(shared_dir(spark), "features")
+    catalog = cut_lineage(eligible(spark, data_dir))
+    texts = cut_lineage(tf.item_text(catalog))
+    fp = an.catalog_fingerprint(texts.withColumn("params", F.lit(f"size={size};k={k}")),
+                                ["appid", "text", "params"]).first()["fingerprint"]
+    where = os.path.join(base, "kind=tfidf", f"fingerprint={fp}")
+    vec_path, nb_path = os.path.join(where, "vectors"), os.path.join(where, "neighbours")
+    if not table_exists(spark, vec_path):
+        vocab = cut_lineage(tf.tfidf_vocabulary(texts, size))
+        tf.tfidf_vectors(texts, vocab).write.mode("overwrite").parquet(vec_path)
+    vectors = spark.read.parquet(vec_path)
+    if not table_exists(spark, nb_path):
+        res = sim.cosine_top_k(vectors.withColumnRenamed("appid", "qid"), vectors, k=k, exclude_self=True)
+        res.select(F.col("qid").alias("seed"), "rank", "appid", "sim").write.mode("overwrite").parquet(nb_path)
+    return spark.read.parquet(nb_path)
+
+
+def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100-dimensional skip-gram word vectors trained on the eligible items' texts."""
+    return em.train_word_vectors(tf.item_text(eligible(spark, data_dir)))
+
+
+def mean_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per eligible item, the mean of its tokens' trained word vectors."""
+    texts = cut_lineage(tf.item_text(eligible(spark, data_dir)))
+    words = cut_lineage(em.train_word_vectors(texts))
+    return em.mean_word_vectors(texts, words, 100)
+
+
+def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every eligible item text through a batch encoder (a deterministic hashing encoder here)."""
+    return em.encode_texts(tf.item_text(eligible(spark, data_dir), None), em.hashing_encoder(64), 64)
+
+
+def reduce_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted supplied item vectors projected on their leading principal components."""
+    raw = read_table(spark, data_dir, "item_vectors")
+    accepted, _ = iv.use_item_vectors(raw, raw.select("appid"))
+    return em.reduce_pca(cut_lineage(accepted), 50)
 
 
 def accepted_item_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

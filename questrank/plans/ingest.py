@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import cut_lineage, scratch_path, spread
 from ..sources import app_list as al
+from ..sources import catalog_files as cf
 from ..sources import payloads as pl
 from ..sources.tables import read_table
+from ..streaming.sinks import table_exists
 from .common import payloads
 
 
@@ -59,3 +64,39 @@ WITH t AS (SELECT trim(appid, ' ' || chr(9) || chr(10) || chr(11) || chr(12) ||
 SELECT TRY_CAST(raw AS BIGINT) AS appid, name, listed_at FROM t
 WHERE regexp_full_match(raw, '[0-9]+') AND TRY_CAST(raw AS BIGINT) IS NOT NULL
 """
+
+
+def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Succeeded, failed, skipped and total listed items of a run with no earlier store."""
+    store, stats = payloads(spark, data_dir)
+    return cf.ingest_report(read_table(spark, data_dir, "app_list"), store, stats)
+
+
+def ingest_catalog_batch(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Ingest listed items with usable payloads into the six flat tables and return the items table.
+
+    Payload tables are read with their declared schemas.  Ids already in the
+    items table at ``out_path`` are skipped and keep their rows; new rows are
+    appended, so landing the same payloads again changes nothing.
+    """
+    out = out_path or scratch_path(spark, "flat-tables")
+    items_dir = os.path.join(out, "items")
+    stored = spark.read.parquet(items_dir).select("appid") if table_exists(spark, items_dir) else None
+    store = spread(cf.read_payloads(spark, os.path.join(data_dir, "store_payloads.parquet")), "appid")
+    stats = spread(cf.read_payloads(spark, os.path.join(data_dir, "stats_payloads.parquet")), "appid")
+    tables = cf.ingest_batch(read_table(spark, data_dir, "app_list"), read_table(spark, data_dir, "listing_pages"),
+                             store, stats, read_table(spark, data_dir, "tag_vocabulary"),
+                             cut_lineage(stored) if stored is not None else None)
+    for name, df in tables.items():
+        df.write.mode("append").parquet(os.path.join(out, name))
+    return spark.read.parquet(items_dir)
+
+
+def export_catalog_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the six flat tables as CSV with header and return the items table read back."""
+    store, stats = payloads(spark, data_dir)
+    pairs = cut_lineage(pl.unwrap_payloads(store, stats))
+    tables = cf.flat_tables(pairs, read_table(spark, data_dir, "tag_vocabulary").select("tag").distinct())
+    out = out_path or scratch_path(spark, "catalog-csv")
+    cf.write_catalog_csv(tables, out, "overwrite")
+    return cf.read_catalog_csv(spark, out, "items").select("appid", "name", "genres", "categories", "price", "owners")

@@ -20,28 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import payloads as pl
+from ..sources.catalog_files import PAYLOAD_SCHEMA, flat_tables
 from .sinks import child, read_batches, table_exists, write_batch
 
-PAYLOAD_SCHEMA = "fetch_id long, appid long, fetched_at timestamp, body string"
-FLAT_TABLES = ["items", "descriptions", "media", "requirements", "support", "tags"]
 
 
 def _pending_schema(side: str) -> str:
     return f"appid long, fetch_id long, fetched_at timestamp, {'data' if side == 'store' else 'stats'} string"
 
 
-def _flat_tables(pairs: DataFrame, vocabulary: DataFrame) -> dict[str, DataFrame]:
-    parsed = pl.parsed_payloads(pairs)
-    return {
-        "items": pl.extract_items(parsed),
-        "descriptions": pl.extract_descriptions(parsed),
-        "media": pl.extract_media(parsed),
-        "requirements": pl.extract_requirements(parsed),
-        "support": pl.extract_support(parsed),
-        "tags": pl.extract_tag_matrix(parsed, vocabulary),
-    }
-
-
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, vocabulary: DataFrame) -> None:
     """Process one micro-batch of the union payload stream (``side`` column: store or stats)."""
     store = pl.usable_store(batch.where(F.col("side") == "store").drop("side"))
@@ -58,7 +45,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
     all_stats = read_batches(spark, child(out, "pending_stats"), _pending_schema("stats"),
                              before=batch_id + 1).drop("batch").join(touched, "appid", "left_semi")
     pairs = pl.pair_earliest(all_store, all_stats)
-    for name, table in _flat_tables(pairs, vocabulary).items():
+    for name, table in flat_tables(pairs, vocabulary).items():
         write_batch(table, child(out, name), batch_id)
 
 
