@@ -32,7 +32,8 @@ TABLE_SCHEMAS = {
     "tags": "appid long, tag string, flag int",
 }
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "quote": "\"", "escape": "\"", "encoding": "UTF-8", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def flat_tables(pairs: DataFrame, vocabulary: DataFrame) -> dict[str, DataFrame]:

@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 import pytest
 
 from questrank.plans import ingest, users
@@ -46,9 +45,8 @@ def duck(data_dir: str, sql: str, columns: list[str]):
     for f in os.listdir(data_dir):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
-    df = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").df()
-    return [tuple(None if x is None or x is pd.NaT or (isinstance(x, float) and math.isnan(x)) else x for x in row)
-            for row in df.itertuples(index=False)]
+    rows = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
+    return [tuple(None if isinstance(x, float) and math.isnan(x) else x for x in row) for row in rows]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
