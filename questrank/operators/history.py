@@ -154,21 +154,58 @@ def _fold_selections(cap: int):
     return run
 
 
-def selected_items(interactions: DataFrame, cap: int = 20) -> DataFrame:
-    """Each user's current selection list (``pos`` 1 = oldest).
-
-    select moves the item to the end and evicts from the front beyond
-    ``cap``; unselect removes it; clear_selected empties the list.  Only
-    events after the user's last clear are folded, in a sorted streaming
-    pass with at most ``cap`` items of state per user.
-    """
+def _selection_events(interactions: DataFrame) -> DataFrame:
+    """Distinct select/unselect/clear events after each user's last clear (the clear included)."""
     events = distinct_events(interactions).where(F.col("action").isin("select", "unselect", "clear_selected"))
-    rel = _after_last(events, "clear_selected", ["select", "unselect"]).where(
-        (F.col("action") == "clear_selected") | F.col("appid").isNotNull()).select(
+    return _after_last(events, "clear_selected", ["select", "unselect"]).where(
+        (F.col("action") == "clear_selected") | F.col("appid").isNotNull())
+
+
+def selected_items_fold(interactions: DataFrame, cap: int = 20) -> DataFrame:
+    """Selection lists by replaying each user's events in order (a sorted streaming pass per user)."""
+    rel = _selection_events(interactions).select(
         "user_id", "ts", "event_id", "action", F.coalesce("appid", F.lit(0)).cast("long").alias("appid"))
     return _sorted_by_user(rel).mapInPandas(_fold_selections(cap), "user_id long, pos int, appid long")
 
 
+def selected_items(interactions: DataFrame, cap: int = 20) -> DataFrame:
+    """Each user's current selection list (``pos`` 1 = oldest), computed without replaying events.
+
+    select moves the item to the end and keeps the last ``cap`` items;
+    unselect removes it; clear_selected empties the list.  Only events after
+    the user's last clear matter.  The list is then a suffix, by last select
+    time, of the candidates (items whose last event is a select), so only
+    the ``cap`` newest candidates can remain.  Candidate x selected at t
+    survives unless at some later event the number of items selected since
+    t and still selected (x included) exceeds ``cap``: that count is a
+    running sum per (user, candidate) whose steps come from each event's
+    previous event on the same item.  Everything is joins, aggregates and
+    windows keyed by user and item, with at most ``cap`` rows per event.
+    """
+    ev = _selection_events(interactions).where(F.col("action") != "clear_selected").select(
+        "user_id", "appid", "action", _order().alias("o"))
+    last = ev.groupBy("user_id", "appid").agg(F.max_by("action", "o").alias("last_action"), F.max("o").alias("t"))
+    cands = top_n(last.where(F.col("last_action") == "select"), ["user_id"], [F.desc("t")], cap, "crank").select(
+        "user_id", F.col("appid").alias("cand"), "t")
+    floor = cands.groupBy("user_id").agg(F.min("t").alias("t_min"))
+    w_item = Window.partitionBy("user_id", "appid").orderBy("o")
+    # Events before t_min still decide the previous event of an item, so the lag runs over all of them.
+    steps = (ev.join(floor, "user_id").withColumn("prev_action", F.lag("action").over(w_item))
+             .withColumn("prev_o", F.lag("o").over(w_item)).where(F.col("o") >= F.col("t_min"))
+             .select("user_id", "appid", "action", "o", "prev_action", "prev_o"))
+    live_before = (F.col("prev_action") == "select") & (F.col("prev_o") >= F.col("t"))
+    delta = (F.when(F.col("action") == "select", F.when(live_before, 0).otherwise(1))
+             .otherwise(F.when(live_before, -1).otherwise(0)))
+    per_cand = steps.join(cands, "user_id").where(F.col("o") >= F.col("t")).select(
+        "user_id", "cand", "t", "o", delta.alias("d"))
+    w_run = Window.partitionBy("user_id", "cand").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = per_cand.withColumn("n", F.sum("d").over(w_run)).groupBy("user_id", "cand", "t").agg(
+        F.max("n").alias("peak"))
+    kept = peaks.where(F.col("peak") <= cap)
+    ranked = top_n(kept, ["user_id"], [F.col("t")], None, "pos")
+    return ranked.select("user_id", F.col("pos").cast("int").alias("pos"), F.col("cand").alias("appid"))
+
+
 def _fold_favorites(cap: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         user, fav = None, []

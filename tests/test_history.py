@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from questrank.operators import history as h
 
 SCHEMA = ("event_id long, ts timestamp, user_id long, action string, appid long, source_appid long, query string, "
@@ -96,3 +98,30 @@ def test_session_stats_merges_previous(spark):
     prev = spark.createDataFrame([(1, 2, 40.0)], "user_id long, total_sessions long, avg_session_minutes double")
     merged = h.session_stats(sessions, prev).collect()[0]
     assert (merged.total_sessions, merged.avg_session_minutes) == (4, 25.0)
+
+
+def test_parallel_selections_equal_replay_on_random_logs(spark):
+    import random
+    rnd = random.Random(11)
+    events = []
+    for user in range(1, 9):
+        for _ in range(rnd.randint(0, 60)):
+            action = rnd.choices(["select", "unselect", "clear_selected", "view"], [6, 3, 1, 1])[0]
+            appid = None if action == "clear_selected" or rnd.random() < 0.03 else rnd.randint(1, 9)
+            events.append((user, action, appid, {}))
+    log = _log(spark, events)
+    # Ties in time: every third event shares the previous timestamp.
+    log = log.withColumn("ts", F.when(F.col("event_id") % 3 == 0, F.col("ts") - F.expr("INTERVAL 1 MINUTE"))
+                         .otherwise(F.col("ts")))
+    for cap in (1, 3, 20):
+        fast = sorted(tuple(r) for r in h.selected_items(log, cap).collect())
+        replay = sorted(tuple(r) for r in h.selected_items_fold(log, cap).collect())
+        assert fast == replay, cap
+
+
+def test_parallel_selections_equal_replay_on_tables(spark, small_dir):
+    import os
+    log = spark.read.parquet(os.path.join(small_dir, "interactions.parquet"))
+    fast = sorted(tuple(r) for r in h.selected_items(log).collect())
+    assert fast == sorted(tuple(r) for r in h.selected_items_fold(log).collect())
+    assert fast
