@@ -62,3 +62,41 @@ def text_or_empty(raw: Column) -> Column:
 def contains_ci(text: Column, needle: Column) -> Column:
     """Literal, case-insensitive substring test (no pattern characters)."""
     return F.instr(F.lower(text), F.lower(needle)) > 0
+
+
+def _as_json_list(raw: Column) -> Column:
+    """A Python list literal rewritten as JSON text (True/False/None to JSON words); JSON passes through."""
+    fixed = F.regexp_replace(raw, r"\bTrue\b", "true")
+    fixed = F.regexp_replace(fixed, r"\bFalse\b", "false")
+    return F.regexp_replace(fixed, r"\bNone\b", "null")
+
+
+def media_urls(screenshots: Column, movies: Column, max_shots: int = 9, max_movies: int = 2) -> Column:
+    """Struct ``screenshots, movies`` of display URLs from stored media fields.
+
+    Each field is either a list literal (of screenshot objects with
+    ``path_thumbnail``/``path_full``, or movie objects with ``webm``/``mp4``
+    maps) or a ';'-joined string of URLs.  Screenshots take the thumbnail,
+    else the full path; movies the 480p webm, else the 480p mp4; empty URLs
+    of the first ``max_shots`` and ``max_movies`` entries are dropped.
+    """
+    opts = {"allowSingleQuotes": "true"}
+    shot_list = F.from_json(_as_json_list(screenshots),
+                            "array<struct<path_thumbnail:string,path_full:string>>", opts)
+    movie_list = F.from_json(_as_json_list(movies), "array<struct<webm:map<string,string>,mp4:map<string,string>>>",
+                             opts)
+
+    def urls(listed: Column, raw: Column, pick, limit: int) -> Column:
+        # The first ``limit`` entries are taken before empty URLs are dropped.
+        from_list = F.transform(F.slice(listed, 1, limit), pick)
+        from_text = F.slice(F.split(F.coalesce(raw, F.lit("")), ";"), 1, limit)
+        chosen = F.when(F.trim(F.coalesce(raw, F.lit(""))).startswith("["), from_list).otherwise(from_text)
+        return F.filter(chosen, lambda u: u.isNotNull() & (F.trim(u) != ""))
+
+    def movie_url(m: Column) -> Column:
+        webm = m["webm"]["480"]
+        return F.when(webm.isNotNull() & (webm != ""), webm).otherwise(m["mp4"]["480"])
+
+    shots = urls(shot_list, screenshots, lambda x: F.coalesce(x["path_thumbnail"], x["path_full"]), max_shots)
+    films = urls(movie_list, movies, movie_url, max_movies)
+    return F.struct(shots.alias("screenshots"), films.alias("movies"))

@@ -21,12 +21,32 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def item_text(catalog: DataFrame, max_chars: int | None = 500) -> DataFrame:
-    """``appid, text``: genres, categories and short description joined by a space, cut to ``max_chars``."""
-    parts = [F.coalesce(F.col(c), F.lit("")) for c in ("genres", "categories", "short_description")]
-    text = F.concat_ws(" ", *parts)
-    if max_chars is not None:
-        text = F.substring(text, 1, max_chars)
+TEXT_RECIPES = ("live", "short_description", "full", "name_genres_description")
+
+
+def item_text(catalog: DataFrame, max_chars: int | None = 500, recipe: str = "live") -> DataFrame:
+    """``appid, text``: the text an item is vectorised from; a null part counts as ''.
+
+    Recipes: ``live`` joins genres, categories and short description with a
+    space and cuts the whole to ``max_chars``; ``short_description`` cuts only
+    the description to 200 characters; ``full`` is uncut; and
+    ``name_genres_description`` joins name, genres and description uncut.
+    """
+    def part(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(""))
+
+    if recipe == "live":
+        text = F.concat_ws(" ", part("genres"), part("categories"), part("short_description"))
+        if max_chars is not None:
+            text = F.substring(text, 1, max_chars)
+    elif recipe == "short_description":
+        text = F.concat_ws(" ", part("genres"), part("categories"), F.substring(part("short_description"), 1, 200))
+    elif recipe == "full":
+        text = F.concat_ws(" ", part("genres"), part("categories"), part("short_description"))
+    elif recipe == "name_genres_description":
+        text = F.concat_ws(" ", part("name"), part("genres"), part("short_description"))
+    else:
+        raise ValueError(f"unknown text recipe {recipe!r}; expected one of {TEXT_RECIPES}")
     return catalog.select("appid", text.alias("text"))
 
 
