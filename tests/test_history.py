@@ -125,3 +125,31 @@ def test_parallel_selections_equal_replay_on_tables(spark, small_dir):
     fast = sorted(tuple(r) for r in h.selected_items(log).collect())
     assert fast == sorted(tuple(r) for r in h.selected_items_fold(log).collect())
     assert fast
+
+
+def test_read_user_documents_defaults_and_types(spark):
+    from questrank.sources import documents as docs
+
+    # Made-up stored documents: a full one, one with mistyped fields, one truncated.
+    rows = [
+        (1, T0, '{"user_id": "1", "viewed_games": [{"appid": 5}], "game_ratings": {"5": {"rating": 4.0}},'
+                ' "preferences": {"price_range": {"min": 5, "max": 50}, "preferred_playtime": "long"},'
+                ' "device_config": {"device_type": "Laptop", "ram_gb": 16}, "context": {"total_sessions": 3},'
+                ' "extra": 1}'),
+        (1, T0 - dt.timedelta(days=1), '{"user_id": "1"}'),
+        (2, T0, '{"viewed_games": {"a": 1}, "preferences": {"preferred_playtime": 5, "price_range": "cheap"},'
+                ' "device_config": {"device_type": 3, "ram_gb": "x"}}'),
+        (3, T0, '{"user_id": "3", "viewed_games": [{"appid": 1}'),
+    ]
+    df = spark.createDataFrame(rows, "user_id long, saved_at timestamp, doc string")
+    parsed, corrupt = docs.read_user_documents(df)
+    got = {r.user_id: r for r in parsed.collect()}
+    assert corrupt.first().corrupt_documents == 1
+    one = got[1]
+    assert (len(one.viewed_games), len(one.game_ratings), one.min_price, one.max_price) == (1, 1, 5.0, 50.0)
+    assert (one.preferred_playtime, one.device_type, one.ram_gb, one.total_sessions) == ("long", "Laptop", 16, 3)
+    two = got[2]
+    assert (len(two.viewed_games), two.min_price, two.max_price, two.preferred_playtime) == (0, 0.0, 100.0, "any")
+    assert (two.device_type, two.ram_gb) == ("pc", 8)
+    three = got[3]
+    assert (three.corrupt, len(three.viewed_games), three.device_type) == (True, 0, "pc")
