@@ -32,9 +32,8 @@ def json_raw(col: Column, fields: list[str]) -> Column:
 
 def compact_object(col: Column) -> Column:
     """Compact JSON text of ``col`` if it is a whole JSON object, else null."""
-    whole = F.from_json(col, "map<string,string>")
     wrapped = F.from_json(F.concat(F.lit('{"o":'), col, F.lit("}")), "struct<o:string>")["o"]
-    return F.when(whole.isNotNull() & wrapped.startswith("{"), wrapped)
+    return F.when(wrapped.startswith("{"), wrapped)
 
 
 def joined_list(raw: Column, sep: str = ";") -> Column:

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from ..functions import context as C
 from ..functions import rules as R
-from ..functions.vectors import dot
 from .devices import compatibility_score, item_hardware, with_device_defaults
 from .ranking import recommend_popular
 from .similarity import hybrid_top_k
-from .util import bounded_broadcast, score_key, top_n
+from .util import bounded_broadcast, partition_for_expansion, score_key, top_n
 
 
 def seed_lists(seeds: DataFrame, vectors: DataFrame, catalog: DataFrame, k: int,
@@ -177,7 +176,7 @@ def _keeps(price: Column, playtime: Column) -> Column:
 
 def filter_by_preferences(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """``request_id, appid`` of every eligible item inside each request's price and playtime filter."""
-    req = preference_key(requests).select("request_id", "lo", "hi", "pt")
+    req = partition_for_expansion(preference_key(requests).select("request_id", "lo", "hi", "pt"), "request_id")
     items = bounded_broadcast(catalog.select("appid", "price", "average_playtime"))
     return req.join(items, _keeps(F.col("price"), F.col("average_playtime"))).select("request_id", "appid")
 
@@ -193,18 +192,26 @@ def recommend_by_preferences(requests: DataFrame, vectors: DataFrame, catalog: D
     distinct filter.
     """
     req = preference_key(requests)
-    item_cols = catalog.select("appid", "price", "average_playtime", "quality_score", "genres")
+    item_cols = catalog.select("appid", "price", "average_playtime", "quality_score", "genres",
+                               F.lower(F.coalesce("genres", F.lit(""))).alias("genres_lc"))
     keys = req.select("lo", "hi", "pt").distinct()
     bounds = bounded_broadcast(keys).join(item_cols, _keeps(F.col("price"), F.col("average_playtime"))).groupBy(
         "lo", "hi", "pt").agg(F.min("quality_score").alias("qmin"), F.max("quality_score").alias("qmax"))
-    seed_vec = vectors.select(F.col("appid").alias("seed"), F.col("vec").alias("seed_vec"))
-    req = req.join(bounds, ["lo", "hi", "pt"]).join(seed_vec, "seed", "left")
+    # Each seed's non-zero cells as (index, value): the per-pair cosine then touches only
+    # those cells of the item vector (TF-IDF vectors are sparse) and allocates nothing.
+    nonzero = F.filter(F.transform("vec", lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda c: c["x"] != 0)
+    seed_vec = vectors.select(F.col("appid").alias("seed"), nonzero.alias("seed_nz"))
+    favs_lc = F.transform(F.filter("favorite_genres", lambda x: x.isNotNull()), lambda x: F.lower(x))
+    # Requests are hash-partitioned by id before pairing: the pairs are generated in
+    # parallel and the per-request top-n below needs no further shuffle.
+    req = (req.withColumn("favs_lc", favs_lc).join(bounds, ["lo", "hi", "pt"])
+           .join(seed_vec, "seed", "left"))
+    req = partition_for_expansion(req, "request_id")
     items = bounded_broadcast(item_cols.join(vectors, "appid", "left"))
     pairs = req.join(items, _keeps(F.col("price"), F.col("average_playtime")))
-    g = F.lower(F.col("genres"))
-    favs = F.coalesce(F.size(F.filter(F.col("favorite_genres"),
-                                      lambda x: x.isNotNull() & (F.instr(g, F.lower(x)) > 0))), F.lit(0))
-    sim = F.when(F.col("seed_vec").isNotNull() & F.col("vec").isNotNull(), dot(F.col("seed_vec"), F.col("vec")))
+    favs = F.coalesce(F.size(F.filter("favs_lc", lambda x: F.instr(F.col("genres_lc"), x) > 0)), F.lit(0))
+    sim = F.when(F.col("seed_nz").isNotNull() & F.col("vec").isNotNull(),
+                 F.aggregate("seed_nz", F.lit(0.0), lambda acc, c: acc + c["x"] * F.element_at("vec", c["i"] + 1)))
     penalty = F.coalesce(F.array_contains(F.col(penalised), F.col("appid")), F.lit(False))
     score = (F.lit(0.4) * (F.col("quality_score") - F.col("qmin")) / (F.col("qmax") - F.col("qmin") + 1e-10)
              + F.coalesce(F.lit(0.3) * sim, F.lit(0.0))

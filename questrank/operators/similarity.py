@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from ..functions.vectors import as_double_vector, unit
 from .util import score_key, top_n
 
-# Rows per block: a 2048 x 2048 tile of doubles is 32 MB per task.
-DEFAULT_BLOCK_ROWS = 2048
+# Rows per block: a 1024 x 1024 tile of doubles is 8 MB per task.
+DEFAULT_BLOCK_ROWS = 1024
 
 RESULT_SCHEMA = "qid long, appid long, score double, sim double, aux double, aux2 double"
 
@@ -113,6 +113,12 @@ def pairwise_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: b
             .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(bi - 1)).cast("array<long>"))))
     right = (it.withColumn("ib", F.pmod(F.xxhash64("appid"), F.lit(bi)))
              .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<long>"))))
+    # An explicit partition count spreads the tiles over the cluster; adaptive
+    # execution would otherwise merge these small inputs into one task although
+    # each tile is a full block product.
+    n_parts = max(bq * bi, queries.sparkSession.sparkContext.defaultParallelism)
+    left = left.repartition(n_parts, "qb", "ib")
+    right = right.repartition(n_parts, "qb", "ib")
     tiles = (left.groupBy("qb", "ib").cogroup(right.groupBy("qb", "ib"))
              .applyInPandas(_tile_top_k(k, exclude_self, scorer, wc, wq), RESULT_SCHEMA))
     return top_n(tiles, ["qid"], [F.desc(score_key(F.col("score"))), F.col("appid")], k)

@@ -1,14 +1,18 @@
 """Item text and TF-IDF features.
 
+Terms come from MLlib's tokenizer, stop word remover and n-gram transformers.
 The vocabulary is the ``size`` most frequent unigram and bigram terms; its
 counts are grouped by term with map-side combine.  Vectors are computed row
-by row against the vocabulary, which is one small row broadcast to all tasks
-(its size is the ``size`` parameter), so building vectors needs no shuffle.
+by row with a count vectorizer fixed to that vocabulary (at most ``size``
+terms, read once), so building vectors needs no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, NGram, Normalizer, RegexTokenizer,
+                                StopWordsRemover)
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,30 +54,20 @@ def item_text(catalog: DataFrame, max_chars: int | None = 500, recipe: str = "li
     return catalog.select("appid", text.alias("text"))
 
 
-def tokens(text: Column, stop_words: list[str] | None = None) -> Column:
-    """Lower-cased tokens of a text with stop words removed."""
-    stops = F.array(*[F.lit(w) for w in (english_stop_words() if stop_words is None else stop_words)])
-    toks = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
-    if stop_words == []:
-        return toks
-    return F.filter(toks, lambda t: ~F.array_contains(stops, t))
-
-
 def with_terms(texts: DataFrame, stop_words: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
-    """Add ``terms``: unigrams and bigrams of adjacent remaining tokens of ``text``.
+    """Add ``terms``: lower-cased tokens without stop words, then bigrams of adjacent remaining tokens.
 
-    Tokens are materialised as a column first and referenced several times,
-    so the optimizer keeps them computed once per row instead of inlining the
-    tokenizer into the per-element bigram function.
+    Built from MLlib's JVM-side transformers (regex tokenizer, hashed stop
+    word lookup, n-grams), so each row costs time linear in its length.
     """
     cols = keep if keep is not None else ["appid"]
-    toks = texts.select(*cols, tokens(F.col("text"), stop_words).alias("toks"))
-    t = F.col("toks")
-    n = F.size(t)
-    bigrams = F.when(n >= 2, F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                                         lambda i: F.concat(F.element_at(t, i), F.lit(" "), F.element_at(t, i + 1)))
-                     ).otherwise(F.array().cast("array<string>"))
-    return toks.select(*cols, F.when(n >= 0, F.concat(t, bigrams)).alias("terms"))
+    base = texts.select(*cols, F.coalesce(F.col("text"), F.lit("")).alias("_text"))
+    toks = RegexTokenizer(inputCol="_text", outputCol="_toks", pattern=TOKEN_PATTERN, gaps=False,
+                          toLowercase=True, minTokenLength=2).transform(base)
+    words = english_stop_words() if stop_words is None else stop_words
+    kept = StopWordsRemover(inputCol="_toks", outputCol="_kept", stopWords=words).transform(toks)
+    grams = NGram(n=2, inputCol="_kept", outputCol="_grams").transform(kept)
+    return grams.select(*cols, F.concat("_kept", "_grams").alias("terms"))
 
 
 def tfidf_vocabulary(texts: DataFrame, size: int = 100, stop_words: list[str] | None = None) -> DataFrame:
@@ -95,17 +89,16 @@ def tfidf_vocabulary(texts: DataFrame, size: int = 100, stop_words: list[str] |
 def tfidf_vectors(texts: DataFrame, vocabulary: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
     """``appid, vec``: raw term count x idf per vocabulary index, divided by the Euclidean norm.
 
-    A text with no vocabulary term keeps a zero vector.
+    A text with no vocabulary term keeps a zero vector.  The vocabulary is at
+    most ``size`` rows by construction, so its terms and weights are read
+    once and fixed into MLlib's count vectorizer and element-wise product,
+    which run JVM-side per row; the normalizer leaves a zero vector as it is.
     """
-    packed = vocabulary.agg(F.sort_array(F.collect_list(F.struct("index", "term", "idf"))).alias("v"))
-    packed = packed.select(F.map_from_arrays(F.col("v.term"), F.col("v.index")).alias("vmap"),
-                           F.col("v.idf").alias("vidf"))
-    # The vocabulary is ``size`` rows packed into one row, so this broadcast is bounded by ``size``.
-    with_vocab = with_terms(texts, stop_words).crossJoin(F.broadcast(packed))
-    looked_up = F.transform(F.col("terms"), lambda t: F.try_element_at(F.col("vmap"), t))
-    idx = with_vocab.select("appid", "vidf", F.filter(looked_up, lambda i: i.isNotNull()).alias("idx"))
-    ix = F.col("idx")
-    raw = F.when(F.size(ix) >= 0, F.transform(F.col("vidf"), lambda w, i: F.size(F.filter(ix, lambda x: x == i)) * w))
-    nrm = F.sqrt(F.aggregate(F.col("raw"), F.lit(0.0), lambda acc, x: acc + x * x))
-    return (idx.select("appid", raw.alias("raw"))
-            .select("appid", F.when(nrm > 0, F.transform("raw", lambda x: x / nrm)).otherwise(F.col("raw")).alias("vec")))
+    rows = sorted(vocabulary.select("index", "term", "idf").collect(), key=lambda r: r["index"])
+    terms = with_terms(texts, stop_words)
+    counts = CountVectorizerModel.from_vocabulary([r["term"] for r in rows], inputCol="terms",
+                                                  outputCol="_tf").transform(terms)
+    weighted = ElementwiseProduct(scalingVec=Vectors.dense([r["idf"] for r in rows]), inputCol="_tf",
+                                  outputCol="_w").transform(counts)
+    unit_len = Normalizer(p=2.0, inputCol="_w", outputCol="_v").transform(weighted)
+    return unit_len.select("appid", vector_to_array("_v").alias("vec"))

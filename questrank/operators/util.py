@@ -48,3 +48,19 @@ def global_rank(df: DataFrame, order: list[Column], n: int | None = None, rank_c
         kept = kept.limit(n)
     w = Window.orderBy(*order)
     return kept.withColumn(rank_col, F.row_number().over(w))
+
+
+def partition_for_expansion(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a small driving table by ``key`` into the configured shuffle partition count.
+
+    Used before a join that multiplies every row by a whole catalog: the input
+    is small, so adaptive execution would coalesce it into one task, but the
+    work that follows is large.  An explicit count keeps the pairs spread over
+    the cluster, and the key partitioning serves the per-key ranking after it.
+    """
+    spark = df.sparkSession
+    try:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = spark.sparkContext.defaultParallelism
+    return df.repartition(max(n, spark.sparkContext.defaultParallelism), key)

@@ -34,9 +34,9 @@ def usable_store(store_payloads: DataFrame) -> DataFrame:
 
     Returns ``appid, fetch_id, fetched_at, data`` with ``data`` as compact JSON text.
     """
-    env = F.from_json("body", "map<string,string>")
-    member = F.element_at(env, F.col("appid").cast("string"))
-    inner = F.from_json(member, "struct<success:string,data:string>")
+    # One parse: the envelope as a map from key to (success, raw data text).
+    env = F.from_json("body", "map<string,struct<success:string,data:string>>")
+    inner = F.try_element_at(env, F.col("appid").cast("string"))
     return (
         store_payloads.select("appid", "fetch_id", "fetched_at", inner.alias("m"))
         .where((F.col("m.success") == "true") & F.col("m.data").startswith("{"))
