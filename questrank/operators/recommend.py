@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions import context as C
 from ..functions import rules as R
+from ..session import cut_lineage
 from .devices import compatibility_score, item_hardware, with_device_defaults
 from .ranking import recommend_popular
 from .similarity import hybrid_top_k
@@ -83,7 +84,8 @@ def route_candidates(requests: DataFrame, vectors: DataFrame, catalog: DataFrame
 
     if lists is None:
         seeds = seeded.select("seed").unionByName(last_selections(selecting).select("seed"))
-        lists = seed_lists(seeds, vectors, catalog, 3 * n)
+        # Read by two joins and their size checks: computed once and kept in the shared folder.
+        lists = cut_lineage(seed_lists(seeds, vectors, catalog, 3 * n))
     seed_rows = seeded.select("request_id", "seed").join(
         bounded_broadcast(lists.select("seed", "appid", "hybrid_score")), "seed").select(
         "request_id", "appid", F.col("hybrid_score").alias("base_score"),

@@ -29,7 +29,7 @@ def recommend_multi_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     f = tfidf_features(spark, data_dir)
     req = _requests(spark, data_dir)
     seeds = rc.last_selections(req).select("seed")
-    lists = rc.seed_lists(seeds, f.vectors, f.catalog, 20)
+    lists = cut_lineage(rc.seed_lists(seeds, f.vectors, f.catalog, 20))
     return rc.multi_seed(req, lists, f.catalog, 10)
 
 
