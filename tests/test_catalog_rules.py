@@ -69,3 +69,20 @@ def test_release_dates_and_age(spark):
 def test_primary_genre_trimmed(spark):
     got = spark.range(1).select(cat.primary_genre(F.lit("  Indie ;Action")).alias("g")).collect()[0].g
     assert got == "Indie"
+
+
+def test_search_items_matches_brute_force(spark):
+    from questrank.operators import ranking
+
+    names = ["Dark Souls", "dark room", "Sky (Remastered)", "Ünïcode Quest", None, "a", "Skyrim", "Soul*Calibur"]
+    rows = [(i, nm, dt.datetime(2024, 1, 1), 100 - i) for i, nm in enumerate(names)]
+    catalog = spark.createDataFrame(rows, "appid long, name string, src_fetched_at timestamp, src_fetch_id long")
+    queries = ["dark", "DARK S", "(", "*", "", "sky", "ünï", "a", "zz", "soul"]
+    qdf = spark.createDataFrame([(x,) for x in queries], "query string")
+    got = {}
+    for r in ranking.search_items(catalog, qdf, n=3).collect():
+        got.setdefault(r.query, []).append((r.rank, r.appid))
+    for query in queries:
+        hits = [i for i, nm in enumerate(names) if nm is not None and query.lower() in nm.lower()]
+        expect = sorted(hits, key=lambda i: 100 - i)[:3]
+        assert [a for _, a in sorted(got.get(query, []))] == expect, query
