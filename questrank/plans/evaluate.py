@@ -11,7 +11,7 @@ from ..operators import evaluation as ev
 from ..operators import recommend as rc
 from ..operators import similarity as sim
 from ..operators.ranking import recommend_popular
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from .features import Features, tfidf_features
 from .serving import in_context
 
@@ -66,14 +66,20 @@ def _ratio_of(catalog: DataFrame) -> DataFrame:
 
 
 def rating_error(spark: SparkSession, data_dir: str, n: int = 50, prediction: float = 0.5,
-                 f: Features | None = None, seeds: DataFrame | None = None) -> DataFrame:
-    """RMSE and MAE of the positive ratio of each seed against each model's prediction and a baseline."""
+                 f: Features | None = None, seeds: DataFrame | None = None,
+                 lists: dict[str, DataFrame] | None = None) -> DataFrame:
+    """RMSE and MAE of the positive ratio of each seed against each model's prediction and a baseline.
+
+    ``lists`` may pass already computed content and hybrid lists of the same seeds.
+    """
     f = f or tfidf_features(spark, data_dir)
     seeds = seeds if seeds is not None else ev.sample_seeds(f.catalog, n)
     actual = _ratio_of(f.catalog).join(seeds, "appid").withColumnRenamed("appid", "seed")
+    lists = lists or {"content": content_lists(f, seeds), "hybrid": hybrid_lists(f, seeds)}
     rows = []
-    for model, lists in (("content", content_lists(f, seeds)), ("hybrid", hybrid_lists(f, seeds))):
-        has = lists.where(F.col("rank") == 1).select("seed")
+    for model in ("content", "hybrid"):
+        model_lists = lists[model]
+        has = model_lists.where(F.col("rank") == 1).select("seed")
         pairs = actual.join(has, "seed").withColumn("predicted", F.lit(prediction))
         rows.append(ev.error_metrics(pairs).select(F.lit(model).alias("model"), "rmse", "mae", "pairs"))
     mean = _ratio_of(f.catalog).agg(F.avg("actual").alias("predicted"))
@@ -117,13 +123,15 @@ def offline_evaluation(spark: SparkSession, data_dir: str, n: int = 50, k: int =
     Its few rows (one per model) are assembled in Spark and written by Spark.
     """
     f = tfidf_features(spark, data_dir)
-    seeds = ev.sample_seeds(f.catalog, n)
+    seeds = cut_lineage(ev.sample_seeds(f.catalog, n))
+    # Each model's lists feed both the ranking metrics and the error rows: computed once.
+    lists = {"content": cut_lineage(content_lists(f, seeds, k)), "hybrid": cut_lineage(hybrid_lists(f, seeds, k)),
+             "popularity": popularity_lists(f, seeds, k)}
     summaries = []
-    for model, lists in (("content", content_lists(f, seeds, k)), ("hybrid", hybrid_lists(f, seeds, k)),
-                         ("popularity", popularity_lists(f, seeds, k))):
-        metrics = ev.ranking_metrics(ev.genre_relevance(lists, f.catalog), k)
+    for model in MODELS:
+        metrics = ev.ranking_metrics(ev.genre_relevance(lists[model], f.catalog), k)
         summaries.append(ev.model_summary(metrics, model))
-    errors = rating_error(spark, data_dir, n, f=f, seeds=seeds).withColumn(
+    errors = rating_error(spark, data_dir, n, f=f, seeds=seeds, lists=lists).withColumn(
         "model", F.when(F.col("model") == "baseline", "popularity").otherwise(F.col("model")))
     rows = summaries[0].unionByName(summaries[1]).unionByName(summaries[2]).join(
         errors.select("model", "rmse", "mae"), "model")
