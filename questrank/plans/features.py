@@ -16,7 +16,7 @@ from ..operators import text_features as tf
 from ..session import cut_lineage, shared_dir
 from ..streaming.sinks import table_exists
 from ..sources.tables import read_table
-from .common import eligible
+from .common import built_once, eligible
 
 
 @dataclass
@@ -29,16 +29,17 @@ class Features:
 
 
 def tfidf_features(spark: SparkSession, data_dir: str, size: int = 100) -> Features:
-    """Eligible catalog, vocabulary and unit TF-IDF vectors, each cut from its lineage.
+    """Eligible catalog, vocabulary and unit TF-IDF vectors, each materialised once per input files.
 
     Several passes read them (neighbour tiles, hybrid bounds, display joins),
-    so they are checkpointed to the shared folder once instead of re-parsing
-    the payloads for every pass.
+    so they are kept in the shared folder instead of re-parsing the payloads
+    for every pass and every job of the application.
     """
-    catalog = cut_lineage(eligible(spark, data_dir))
+    inputs = ["store_payloads", "stats_payloads"]
+    catalog = built_once(spark, data_dir, "eligible_catalog", inputs, lambda: eligible(spark, data_dir))
     texts = tf.item_text(catalog)
-    vocab = cut_lineage(tf.tfidf_vocabulary(texts, size))
-    vectors = cut_lineage(tf.tfidf_vectors(texts, vocab))
+    vocab = built_once(spark, data_dir, f"tfidf_vocabulary:{size}", inputs, lambda: tf.tfidf_vocabulary(texts, size))
+    vectors = built_once(spark, data_dir, f"tfidf_vectors:{size}", inputs, lambda: tf.tfidf_vectors(texts, vocab))
     return Features(catalog, vectors, vocab)
 
 

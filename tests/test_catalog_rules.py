@@ -86,3 +86,23 @@ def test_search_items_matches_brute_force(spark):
         hits = [i for i, nm in enumerate(names) if nm is not None and query.lower() in nm.lower()]
         expect = sorted(hits, key=lambda i: 100 - i)[:3]
         assert [a for _, a in sorted(got.get(query, []))] == expect, query
+
+
+def test_catalog_is_rebuilt_when_inputs_change(spark, data_root):
+    import os
+    import shutil
+    import tempfile
+
+    from questrank.plans import common
+
+    small = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for name in ("store_payloads", "stats_payloads"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    first = common.cleaned_catalog(spark, folder)
+    assert common.cleaned_catalog(spark, folder) is first
+    stats = spark.read.parquet(os.path.join(small, "stats_payloads.parquet"))
+    os.remove(os.path.join(folder, "stats_payloads.parquet"))
+    stats.limit(0).coalesce(1).write.parquet(os.path.join(folder, "stats_payloads.parquet"))
+    rebuilt = common.cleaned_catalog(spark, folder)
+    assert rebuilt is not first and rebuilt.count() == 0 < first.count()
