@@ -12,7 +12,7 @@ from ..operators import recommend as rc
 from ..operators import similarity as sim
 from ..operators.ranking import recommend_popular
 from ..session import cut_lineage, scratch_path
-from .features import Features, tfidf_features
+from .features import Features, request_seeds, tfidf_features
 from .serving import in_context
 
 MODELS = ["content", "hybrid", "popularity"]
@@ -41,7 +41,6 @@ def popularity_lists(f: Features, seeds: DataFrame, k: int = 10) -> DataFrame:
 
 def ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Precision, recall and NDCG at k of every requested seed's similarity list."""
-    from .features import request_seeds
     f = tfidf_features(spark, data_dir)
     seeds = request_seeds(spark, data_dir, f.catalog).select(F.col("qid").alias("appid"))
     lists = content_lists(f, seeds, k)
@@ -49,7 +48,6 @@ def ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 def list_diversity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    from .features import request_seeds
     f = tfidf_features(spark, data_dir)
     seeds = request_seeds(spark, data_dir, f.catalog).select(F.col("qid").alias("appid"))
     return ev.list_diversity(content_lists(f, seeds, k), f.vectors)

@@ -13,6 +13,7 @@ from ..functions.context import event_context
 from ..session import cut_lineage
 from ..sources.tables import read_table
 from .features import Features, tfidf_features
+from .profiles import stored_profiles
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +100,12 @@ def history_requests(interactions: DataFrame, profiles: DataFrame | None = None)
     else:
         req = req.select("*", F.lit(0.0).alias("min_price"), F.lit(100.0).alias("max_price"),
                          F.lit("any").alias("playtime"))
-    return req.select("*", F.coalesce("min_price", F.lit(0.0)).alias("_lo")).drop("min_price").withColumnRenamed(
-        "_lo", "min_price").withColumn("max_price", F.coalesce("max_price", F.lit(100.0)))
+    return req.withColumns({"min_price": F.coalesce("min_price", F.lit(0.0)),
+                            "max_price": F.coalesce("max_price", F.lit(100.0))})
 
 
 def recommend_personalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user with viewing history, preference-scored recommendations seeded by the newest view."""
-    from .profiles import stored_profiles
     f = tfidf_features(spark, data_dir)
     ev = read_table(spark, data_dir, "interactions")
     req = history_requests(ev, stored_profiles(spark, data_dir))
