@@ -123,3 +123,18 @@ def test_stored_features_are_reused(spark, data_root):
     assert a.inputFiles() == b.inputFiles()
     assert _rows(a) == _rows(b)
     assert a.groupBy("seed").count().agg(F.max("count")).first()[0] == 10
+
+
+def test_user_state_survives_restart(spark, small_dir):
+    events = spark.read.parquet(os.path.join(small_dir, "interactions.parquet"))
+    run = tempfile.mkdtemp(prefix="users-restart-")
+    src, out, ckpt = os.path.join(run, "landing"), os.path.join(run, "out"), os.path.join(run, "ckpt")
+    cut = "2024-07-01"
+    events.where(F.col("ts") < cut).write.parquet(os.path.join(src, "a"))
+    us.run_user_state(spark, src + "/*", out, ckpt)
+    events.where(F.col("ts") >= cut).write.parquet(os.path.join(src, "b"))
+    restarted = us.run_user_state(spark, src + "/*", out, ckpt)
+    fresh_run = tempfile.mkdtemp(prefix="users-once-")
+    once = us.run_user_state(spark, src + "/*", os.path.join(fresh_run, "out"), os.path.join(fresh_run, "ckpt"))
+    assert _rows(restarted) == _rows(once)
+    assert restarted.agg(F.sum("late_dropped")).first()[0] == 0
