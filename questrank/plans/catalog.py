@@ -72,6 +72,11 @@ def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.recommend_popular(eligible(spark, data_dir))
 
 
+def recommend_popular_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best priced items (price above 0) of the eligible catalog by quality score."""
+    return ranking.recommend_popular(eligible(spark, data_dir), exclude_free=True)
+
+
 def recommend_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     genres = ranking.requested_genres(read_table(spark, data_dir, "requests"))
     return ranking.recommend_by_genre(eligible(spark, data_dir), genres)

@@ -98,6 +98,11 @@ def context_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "requests").select("request_id", w.alias("w")).select("request_id", "w.*")
 
 
+def device_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device row's score with its full recommended graphics settings."""
+    return dv.device_profile(read_table(spark, data_dir, "devices"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the history and account jobs above return; the tests compare with them.
 

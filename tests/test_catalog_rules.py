@@ -106,3 +106,13 @@ def test_catalog_is_rebuilt_when_inputs_change(spark, data_root):
     stats.limit(0).coalesce(1).write.parquet(os.path.join(folder, "stats_payloads.parquet"))
     rebuilt = common.cleaned_catalog(spark, folder)
     assert rebuilt is not first and rebuilt.count() == 0 < first.count()
+
+
+def test_popular_paid_list(spark, small_dir):
+    from questrank.plans import catalog as jobs
+
+    rows = jobs.recommend_popular_paid(spark, small_dir).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and rows
+    assert all(r.price > 0 for r in rows)
+    keys = [(-r.quality_score, r.appid) for r in rows]
+    assert keys == sorted(keys)
