@@ -33,11 +33,16 @@ def input_signature(spark: SparkSession, data_dir: str, tables: list[str]) -> tu
 
 
 def built_once(spark: SparkSession, data_dir: str, kind: str, tables: list[str],
-               build: Callable[[], DataFrame]) -> DataFrame:
-    """The materialised result of ``build`` for these inputs, built at most once per application."""
+               build: Callable[[], DataFrame], materialize: bool = True) -> DataFrame:
+    """The result of ``build`` for these inputs, built at most once per application.
+
+    With ``materialize`` the result is checkpointed to the shared folder;
+    without it ``build`` must already end in a materialised table (plus cheap
+    projections) for the reuse to pay off.
+    """
     key = (spark.sparkContext.applicationId, kind, input_signature(spark, data_dir, tables))
     if key not in _BUILT:
-        _BUILT[key] = cut_lineage(build())
+        _BUILT[key] = cut_lineage(build()) if materialize else build()
     return _BUILT[key]
 
 
@@ -49,8 +54,10 @@ def payloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def cleaned_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalog (before the minimum-ratings filter) with working columns."""
+    # Cleaning checkpoints its rows before the popularity maximum; the scores
+    # after it are cheap projections, so no second copy is written.
     return built_once(spark, data_dir, "cleaned_catalog", ["store_payloads", "stats_payloads"],
-                      lambda: build_catalog(*payloads(spark, data_dir)))
+                      lambda: build_catalog(*payloads(spark, data_dir)), materialize=False)
 
 
 def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
