@@ -1,12 +1,13 @@
 """Streaming ingestion of landed store and statistics payloads into the six flat tables.
 
-Both payload folders are read as one stream.  Every micro-batch:
-
-1. keeps its usable store and statistics rows in a pending table (its own
-   batch partition), so an item whose statistics land later still pairs;
-2. finds the items touched by the batch that no earlier batch has written;
-3. pairs their earliest usable store and statistics rows over all pending
-   rows so far and writes the six flat tables for the items complete now.
+The store and statistics folders are two file streams.  Usable rows of each
+side are joined on ``appid`` by a stream-stream inner join, whose state store
+keeps the rows still waiting for their other side, so an item whose
+statistics land after its store data still pairs, and no micro-batch re-reads
+earlier input.  In the micro-batch where an item first has both sides, the
+join emits every pair of its rows seen so far; the batch keeps each item's
+earliest store and statistics rows (by fetched_at, then fetch_id), skips
+items already written by an earlier batch and writes the six flat tables.
 
 Writes go to the batch's own partition with dynamic overwrite, so a batch
 retried after a failure or a restart rewrites the same rows, and an item is
@@ -24,34 +25,23 @@ from ..sources.catalog_files import PAYLOAD_SCHEMA, flat_tables
 from .sinks import child, read_batches, table_exists, write_batch
 
 
-
-def _pending_schema(side: str) -> str:
-    return f"appid long, fetch_id long, fetched_at timestamp, {'data' if side == 'store' else 'stats'} string"
-
-
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, vocabulary: DataFrame) -> None:
-    """Process one micro-batch of the union payload stream (``side`` column: store or stats)."""
-    store = pl.usable_store(batch.where(F.col("side") == "store").drop("side"))
-    stats = pl.usable_stats(batch.where(F.col("side") == "stats").drop("side"))
-    write_batch(store, child(out, "pending_store"), batch_id)
-    write_batch(stats, child(out, "pending_stats"), batch_id)
-    touched = store.select("appid").union(stats.select("appid")).distinct()
+def ingest_batch(spark: SparkSession, pairs: DataFrame, batch_id: int, out: str, vocabulary: DataFrame) -> None:
+    """Write the flat tables for items completed in this micro-batch of joined payload pairs."""
+    store = pairs.select("appid", "fetch_id", "fetched_at", "data").distinct()
+    stats = pairs.select("appid", F.col("s_fetch_id").alias("fetch_id"), F.col("s_fetched_at").alias("fetched_at"),
+                         "stats").distinct()
+    chosen = pl.pair_earliest(store, stats)
     items_path = child(out, "items")
     if table_exists(spark, items_path):
         done = read_batches(spark, items_path, None, before=batch_id).select("appid")
-        touched = touched.join(done, "appid", "left_anti")
-    all_store = read_batches(spark, child(out, "pending_store"), _pending_schema("store"),
-                             before=batch_id + 1).drop("batch").join(touched, "appid", "left_semi")
-    all_stats = read_batches(spark, child(out, "pending_stats"), _pending_schema("stats"),
-                             before=batch_id + 1).drop("batch").join(touched, "appid", "left_semi")
-    pairs = pl.pair_earliest(all_store, all_stats)
-    for name, table in flat_tables(pairs, vocabulary).items():
+        chosen = chosen.join(done, "appid", "left_anti")
+    for name, table in flat_tables(chosen, vocabulary).items():
         write_batch(table, child(out, name), batch_id)
 
 
-def payload_stream(spark: SparkSession, store_source: str, stats_source: str,
-                   max_files: int | None = None, globs: dict | None = None) -> DataFrame:
-    """The store and statistics landing folders as one stream with a ``side`` column.
+def payload_pairs(spark: SparkSession, store_source: str, stats_source: str,
+                  max_files: int | None = None, globs: dict | None = None) -> DataFrame:
+    """Stream of (store row, statistics row) pairs of usable payloads with the same ``appid``.
 
     ``globs`` optionally maps ``store`` and ``stats`` to a file name pattern inside its folder.
     """
@@ -61,8 +51,11 @@ def payload_stream(spark: SparkSession, store_source: str, stats_source: str,
             reader = reader.option("maxFilesPerTrigger", max_files)
         if globs:
             reader = reader.option("pathGlobFilter", globs[label])
-        return reader.parquet(path).withColumn("side", F.lit(label))
-    return side(store_source, "store").unionByName(side(stats_source, "stats"))
+        return reader.parquet(path)
+    store = pl.usable_store(side(store_source, "store"))
+    stats = pl.usable_stats(side(stats_source, "stats")).select(
+        "appid", F.col("fetch_id").alias("s_fetch_id"), F.col("fetched_at").alias("s_fetched_at"), "stats")
+    return store.join(stats, "appid")
 
 
 def run_stream_ingest(spark: SparkSession, store_source: str, stats_source: str, vocabulary: DataFrame,
@@ -70,7 +63,7 @@ def run_stream_ingest(spark: SparkSession, store_source: str, stats_source: str,
                       globs: dict | None = None) -> DataFrame:
     """Ingest everything landed so far (available now) and return the items table."""
     vocab = vocabulary.select("tag").distinct()
-    query = (payload_stream(spark, store_source, stats_source, max_files, globs).writeStream
+    query = (payload_pairs(spark, store_source, stats_source, max_files, globs).writeStream
              .foreachBatch(lambda df, batch_id: ingest_batch(spark, df, batch_id, out, vocab))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
