@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .util import global_rank
+from .util import bounded_broadcast, global_rank
 
 
 def sample_seeds(catalog: DataFrame, n: int = 50, salt: str = "") -> DataFrame:
@@ -35,14 +35,34 @@ def genre_relevance(lists: DataFrame, catalog: DataFrame, list_seed: str = "seed
     return out.withColumn("relevant", rel).drop("g", "sg")
 
 
+def catalog_relevant_counts(seeds: DataFrame, catalog: DataFrame, list_seed: str = "seed") -> DataFrame:
+    """``seed, n_rel``: how many other catalog items share a ';' genre token with each seed.
+
+    Items are first reduced to their distinct token sets with a count each
+    (a few hundred rows, not one per item); each seed then sums the counts of
+    the sets that overlap its own, and subtracts itself.  No (seed, item)
+    pair is ever formed.
+    """
+    tokens = F.array_distinct(F.split(F.coalesce("genres", F.lit("")), ";"))
+    sets = catalog.groupBy(tokens.alias("tokens")).agg(F.count(F.lit(1)).alias("items"))
+    seed_sets = seeds.select(list_seed).distinct().join(
+        catalog.select(F.col("appid").alias(list_seed), tokens.alias("own")), list_seed)
+    overlap = seed_sets.join(bounded_broadcast(sets), F.arrays_overlap("own", "tokens"))
+    counted = overlap.groupBy(list_seed).agg((F.sum("items") - 1).alias("n_rel"))
+    return seed_sets.select(list_seed).join(counted, list_seed, "left").fillna(0, subset=["n_rel"])
+
+
 def ranking_metrics(labelled: DataFrame, k: int = 10, list_id: str = "seed",
-                    truth: DataFrame | None = None) -> DataFrame:
+                    truth: DataFrame | None = None, relevant_counts: DataFrame | None = None) -> DataFrame:
     """Precision, recall and NDCG at k per list.
 
     ``labelled``: ``list_id, rank, appid, relevant``.  Without ``truth`` the
     relevant set of a list is its own relevant items; with ``truth``
-    (``list_id, appid``) that set is used instead.  Precision divides by k
-    even for a short list; recall and NDCG are 0 when nothing is relevant.
+    (``list_id, appid``) that set is used instead.  ``relevant_counts``
+    (``list_id, n_rel``, e.g. ``catalog_relevant_counts``) replaces only the
+    size of the relevant set, while ``relevant`` still marks the hits.
+    Precision divides by k even for a short list; recall and NDCG are 0 when
+    nothing is relevant.
     """
     top = labelled.where(F.col("rank") <= k)
     if truth is not None:
@@ -50,6 +70,8 @@ def ranking_metrics(labelled: DataFrame, k: int = 10, list_id: str = "seed",
         top = top.drop("relevant").join(t, [list_id, "appid"], "left").withColumn(
             "relevant", F.coalesce("_t", F.lit(False))).drop("_t")
         n_rel = t.groupBy(list_id).agg(F.count(F.lit(1)).alias("n_rel"))
+    elif relevant_counts is not None:
+        n_rel = relevant_counts.select(list_id, "n_rel")
     else:
         n_rel = (labelled.where("relevant").groupBy(list_id)
                  .agg(F.count_distinct("appid").alias("n_rel")))

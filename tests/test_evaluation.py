@@ -55,3 +55,17 @@ def test_sample_seeds_reproducible(spark):
     b = [r.appid for r in ev.sample_seeds(cat.repartition(7), 10, "s").collect()]
     assert sorted(a) == sorted(b) and len(set(a)) == 10
     assert ev.sample_seeds(cat, 500).count() == 100
+
+
+def test_catalog_relevant_counts_match_pairs(spark):
+    import random
+    rnd = random.Random(3)
+    tokens = ["A", "B", "C", "D", " A", "E"]
+    rows = [(i, ";".join(rnd.sample(tokens, rnd.randint(1, 3)))) for i in range(40)]
+    catalog = spark.createDataFrame(rows, "appid long, genres string")
+    seeds = spark.createDataFrame([(i,) for i in range(0, 40, 3)], "seed long")
+    got = {r.seed: r.n_rel for r in ev.catalog_relevant_counts(seeds, catalog).collect()}
+    for s, g in rows:
+        if s % 3 == 0:
+            own = set(g.split(";"))
+            assert got[s] == sum(1 for a, h in rows if a != s and own & set(h.split(";")))
