@@ -221,3 +221,54 @@ SELECT request_id,
   CASE WHEN total > 0 THEN history / total ELSE history END AS history
 FROM s
 """
+
+_DEVICE_SCORE_SQL = """
+CAST(least(100,
+    CASE c WHEN 'Entry Level (i3/Ryzen 3, older)' THEN 10 WHEN 'Mid Range (i5/Ryzen 5)' THEN 18
+           WHEN 'High End (i7/Ryzen 7)' THEN 23 WHEN 'Ultra (i9/Ryzen 9)' THEN 25 ELSE 15 END
+    + CASE WHEN NOT dg THEN 5 ELSE
+        CASE g WHEN 'Integrated (Intel HD/UHD)' THEN 5 WHEN 'Entry Level (GT 1030, GTX 750)' THEN 12
+               WHEN 'Mid Range (GTX 1050-1660, RTX 2060)' THEN 22 WHEN 'High End (RTX 2070-3070, RTX 4060)' THEN 30
+               WHEN 'Ultra (RTX 3080+, RTX 4070+)' THEN 35 ELSE 15 END END
+    + CASE WHEN ram >= 32 THEN 20 WHEN ram >= 16 THEN 16 WHEN ram >= 8 THEN 12 WHEN ram >= 4 THEN 6 ELSE 3 END
+    + CASE WHEN st = 'SSD' THEN 8 + CASE WHEN sto >= 512 THEN 2 ELSE 0 END
+           ELSE 4 + CASE WHEN sto >= 1000 THEN 1 ELSE 0 END END
+    + CASE t WHEN 'PC Desktop' THEN 10 WHEN 'Gaming Laptop' THEN 9 WHEN 'Console (PS/Xbox)' THEN 8
+             WHEN 'VR Headset' THEN 8 WHEN 'Laptop' THEN 7 WHEN 'Steam Deck' THEN 7 WHEN 'Tablet' THEN 4
+             WHEN 'Phone' THEN 3 ELSE 5 END) AS INTEGER)
+"""
+
+CURRENT_DEVICE_SQL = """
+WITH f AS (
+  SELECT user_id,
+    coalesce(arg_max(device_type, (updated_at, device_id)) FILTER (WHERE device_type IS NOT NULL), 'PC Desktop') AS t,
+    coalesce(arg_max(cpu_tier, (updated_at, device_id)) FILTER (WHERE cpu_tier IS NOT NULL),
+             'Mid Range (i5/Ryzen 5)') AS c,
+    coalesce(arg_max(gpu_tier, (updated_at, device_id)) FILTER (WHERE gpu_tier IS NOT NULL),
+             'Mid Range (GTX 1050-1660, RTX 2060)') AS g,
+    coalesce(arg_max(ram_gb, (updated_at, device_id)) FILTER (WHERE ram_gb IS NOT NULL), 8) AS ram,
+    coalesce(arg_max(storage_gb, (updated_at, device_id)) FILTER (WHERE storage_gb IS NOT NULL), 256) AS sto,
+    coalesce(arg_max(storage_type, (updated_at, device_id)) FILTER (WHERE storage_type IS NOT NULL), 'SSD') AS st,
+    coalesce(arg_max(has_dedicated_gpu, (updated_at, device_id)) FILTER (WHERE has_dedicated_gpu IS NOT NULL),
+             true) AS dg,
+    coalesce(arg_max(vr_capable, (updated_at, device_id)) FILTER (WHERE vr_capable IS NOT NULL), false) AS vr
+  FROM devices GROUP BY user_id)
+SELECT user_id, t AS device_type, c AS cpu_tier, g AS gpu_tier, CAST(ram AS INTEGER) AS ram_gb,
+  CAST(sto AS INTEGER) AS storage_gb, st AS storage_type, dg AS has_dedicated_gpu, vr AS vr_capable,
+  """ + _DEVICE_SCORE_SQL + """ AS device_score
+FROM f
+"""
+
+USER_TOP_GENRES_SQL = "WITH " + _DISTINCT_EVENTS_SQL + """,
+v AS (SELECT * FROM kept WHERE action = 'view' AND appid IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY user_id, appid ORDER BY ts DESC, event_id DESC) = 1),
+rv AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, event_id DESC) AS rnk FROM v
+       QUALIFY rnk <= 50),
+tok AS (SELECT user_id, rnk, unnest(string_split(coalesce(genres, ''), ';')) AS g,
+               generate_subscripts(string_split(coalesce(genres, ''), ';'), 1) AS p FROM rv),
+c AS (SELECT user_id, trim(g) AS genre, count(*) AS cnt, min(rnk * 100000 + p) AS first_seen
+      FROM tok WHERE trim(g) <> '' GROUP BY user_id, trim(g))
+SELECT user_id, rank, genre, cnt AS count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY cnt DESC, first_seen) AS INTEGER) AS rank FROM c)
+WHERE rank <= 5
+"""

@@ -20,6 +20,8 @@ CASES = [
     ("user_counters", users.user_counters, users.USER_COUNTERS_SQL),
     ("session_stats", users.session_stats, users.SESSION_STATS_SQL),
     ("device_profile", users.device_profile, users.DEVICE_PROFILE_SQL),
+    ("current_device", users.current_device, users.CURRENT_DEVICE_SQL),
+    ("user_top_genres", users.user_top_genres, users.USER_TOP_GENRES_SQL),
     ("context_weights", users.context_weights, users.CONTEXT_WEIGHTS_SQL),
     ("parse_app_list", ingest.parse_app_list, ingest.PARSE_APP_LIST_SQL),
 ]
