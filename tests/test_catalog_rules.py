@@ -116,3 +116,33 @@ def test_popular_paid_list(spark, small_dir):
     assert all(r.price > 0 for r in rows)
     keys = [(-r.quality_score, r.appid) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_owner_estimates(spark):
+    import math
+
+    from questrank.operators import analytics
+
+    rows = [(1, "20000-50000", 50.0, 40.0), (2, "20,000 .. 50,000", 60.0, 50.0), (3, "junk", 1.0, 1.0),
+            (4, "1000", 2.0, 2.0), (5, None, 3.0, 3.0)]
+    df = spark.createDataFrame(rows, "appid long, owners string, rating_score double, quality_score double")
+    got = {r.appid: r for r in analytics.estimated_users(df).collect()}
+    assert [got[i].owners_num for i in range(1, 6)] == [0, 2000050000, 0, 1000, 0]
+    assert got[2].user_score == pytest.approx(1000.0)
+    assert got[4].user_score == pytest.approx(1000 * math.log1p(1000) / math.log1p(2000050000))
+    assert got[1].user_score == 0.0
+
+
+def test_histogram_edges(spark):
+    from questrank.operators import analytics
+
+    rows = [(1, 0.0, 0.0, "A"), (2, 50.0, 1.0, "A"), (3, 100.0, 2.0, "B"), (4, 99.99, 3.0, "B"), (5, 3.3, 100.0, "A")]
+    cat = spark.createDataFrame(rows, "appid long, rating_score double, price double, primary_genre string")
+    hist = {(r.scope, r.bin): r["count"] for r in analytics.rating_histogram(cat).collect()}
+    assert hist[("all", 1)] == 2 and hist[("all", 16)] == 1 and hist[("all", 30)] == 2
+    assert hist[("B", 20)] == 2 and sum(v for (s, _), v in hist.items() if s == "A") == 3
+    prices = {r.bin: (r.lower, r.upper, r["count"]) for r in analytics.price_histogram(cat).collect()}
+    width = (3.0 + 0.8 * (100.0 - 3.0)) / 50
+    assert sorted(prices) == [1, 2]
+    assert prices[1] == (0.0, pytest.approx(width), 2)
+    assert prices[2][2] == 2 and prices[2][1] == pytest.approx(2 * width)
