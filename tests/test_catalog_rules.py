@@ -146,3 +146,20 @@ def test_histogram_edges(spark):
     assert sorted(prices) == [1, 2]
     assert prices[1] == (0.0, pytest.approx(width), 2)
     assert prices[2][2] == 2 and prices[2][1] == pytest.approx(2 * width)
+
+
+def test_genre_analytics(spark):
+    from questrank.operators import analytics
+
+    rows = [(1, "Action;Indie", "Action", 80.0, 10.0), (2, "Action RPG", "Action RPG", 60.0, 0.0),
+            (3, "indie; Action ;;Action", "indie", 40.0, 5.0), (4, "Zed", "Zed", 20.0, 1.0),
+            (5, "Ärger", "Ärger", 10.0, 2.0)]
+    cat = spark.createDataFrame(rows, "appid long, genres string, primary_genre string, rating_score double, "
+                                      "price double")
+    names = [r.primary_genre for r in analytics.distinct_genres(cat).orderBy("pos").collect()]
+    assert names == ["Action", "Action RPG", "Zed", "indie", "Ärger"]
+    stats = {r.genre: (r.games, r.avg_rating) for r in analytics.genre_stats(cat, analytics.distinct_genres(cat))
+             .collect()}
+    assert stats["Action"] == (3, pytest.approx(60.0)) and stats["indie"] == (2, pytest.approx(60.0))
+    freq = [(r["rank"], r.genre, r["count"]) for r in analytics.genre_frequency(cat).orderBy("rank").collect()]
+    assert freq[:3] == [(1, "Action", 3), (2, "Action RPG", 1), (3, "Indie", 1)]
