@@ -41,3 +41,25 @@ def test_hybrid_worked_example(spark):
     assert got[2].hybrid_score == pytest.approx(0.7, abs=1e-6)
     assert got[3].hybrid_score == pytest.approx(0.766667, abs=1e-6)
     assert got[3].rank == 1 and 1 not in got
+
+
+def test_recommend_similar_job_matches_brute_force(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from questrank.plans import features
+
+    small = os.path.join(data_root, "sf0.01")
+    f = features.tfidf_features(spark, small)
+    vecs = {r.appid: r.vec for r in f.vectors.collect()}
+    got = {}
+    for r in features.recommend_similar(spark, small).collect():
+        got.setdefault(r.seed, []).append((r["rank"], r.appid, r.similarity_score))
+    seeds = {r.seed for r in spark.read.parquet(os.path.join(small, "requests.parquet"))
+             .where(F.col("seed").isNotNull()).select("seed").collect()} & set(vecs)
+    assert set(got) == seeds
+    for s in seeds:
+        scores = [(round(sum(a * b for a, b in zip(vecs[s], v)), 9), i) for i, v in vecs.items() if i != s]
+        expect = [i for _, i in sorted(scores, key=lambda x: (-x[0], x[1]))[:10]]
+        assert [a for _, a, _ in sorted(got[s])] == expect
