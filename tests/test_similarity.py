@@ -63,3 +63,26 @@ def test_recommend_similar_job_matches_brute_force(spark, data_root):
         scores = [(round(sum(a * b for a, b in zip(vecs[s], v)), 9), i) for i, v in vecs.items() if i != s]
         expect = [i for _, i in sorted(scores, key=lambda x: (-x[0], x[1]))[:10]]
         assert [a for _, a, _ in sorted(got[s])] == expect
+
+
+def test_recommend_hybrid_job_matches_brute_force(spark, data_root):
+    import os
+
+    from questrank.plans import features
+
+    small = os.path.join(data_root, "sf0.01")
+    f = features.tfidf_features(spark, small)
+    vecs = {r.appid: r.vec for r in f.vectors.collect()}
+    quality = {r.appid: r.quality_score for r in f.catalog.select("appid", "quality_score").collect()}
+    lo, hi = min(quality.values()), max(quality.values())
+    got = {}
+    for r in features.recommend_hybrid(spark, small).collect():
+        got.setdefault(r.seed, []).append((r["rank"], r.appid, r.hybrid_score))
+    for s, rows in got.items():
+        sims = {i: sum(a * b for a, b in zip(vecs[s], v)) for i, v in vecs.items() if i != s}
+        best = max(sims.values())
+        score = {i: 0.7 * (x + 1) / (best + 1 + 1e-10) + 0.3 * (quality[i] - lo) / (hi - lo + 1e-10)
+                 for i, x in sims.items()}
+        expect = sorted(score, key=lambda i: (-round(score[i], 9), i))[:10]
+        assert [a for _, a, _ in sorted(rows)] == expect
+        assert all(abs(h - score[a]) < 1e-9 for _, a, h in rows)
