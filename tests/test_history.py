@@ -153,3 +153,24 @@ def test_read_user_documents_defaults_and_types(spark):
     assert (two.device_type, two.ram_gb) == ("pc", 8)
     three = got[3]
     assert (three.corrupt, len(three.viewed_games), three.device_type) == (True, 0, "pc")
+
+
+def test_favorite_genres_match_replay_on_tables(spark, small_dir):
+    import os
+
+    log = spark.read.parquet(os.path.join(small_dir, "interactions.parquet"))
+    events = {}
+    for r in log.where(F.col("action").isin("view", "set_favorites")).collect():
+        events[r.event_id] = r
+    per_user = {}
+    for r in sorted(events.values(), key=lambda r: (r.ts, r.event_id)):
+        fav = per_user.setdefault(r.user_id, [])
+        if r.action == "set_favorites":
+            per_user[r.user_id] = r.genres.split(";")[:10] if r.genres else []
+        elif r.genres:
+            for g in [t.strip() for t in r.genres.split(";") if t.strip()]:
+                if g not in fav:
+                    fav.append(g)
+            per_user[r.user_id] = fav[-10:]
+    expect = sorted((u, i + 1, g) for u, gs in per_user.items() for i, g in enumerate(gs))
+    assert sorted(tuple(r) for r in h.favorite_genres(log).collect()) == expect
