@@ -138,3 +138,23 @@ def test_user_state_survives_restart(spark, small_dir):
     once = us.run_user_state(spark, src + "/*", os.path.join(fresh_run, "out"), os.path.join(fresh_run, "ckpt"))
     assert _rows(restarted) == _rows(once)
     assert restarted.agg(F.sum("late_dropped")).first()[0] == 0
+
+
+def test_exported_documents_read_back(spark, small_dir):
+    from questrank.plans import profiles
+    from questrank.sources import documents as docs
+
+    out = os.path.join(tempfile.mkdtemp(prefix="docs-"), "docs")
+    written = profiles.export_user_documents(spark, small_dir, out)
+    parsed, corrupt = docs.read_user_documents(written)
+    events = spark.read.parquet(os.path.join(small_dir, "interactions.parquet"))
+    users = events.select("user_id").distinct()
+    assert corrupt.first().corrupt_documents == 0
+    assert written.select("user_id").distinct().count() == written.count()
+    kept = h.retained_events(events)
+    views = h.recent_views(events, retained=kept).groupBy("user_id").count().withColumnRenamed("count", "v")
+    ratings = h.latest_ratings(events).groupBy("user_id").count().withColumnRenamed("count", "r")
+    expect = users.join(views, "user_id", "left").join(ratings, "user_id", "left").fillna(0)
+    got = parsed.join(users, "user_id").select("user_id", F.size("viewed_games").alias("v"),
+                                                F.size("game_ratings").alias("r"))
+    assert _rows(got) == _rows(expect.select("user_id", "v", "r"))
