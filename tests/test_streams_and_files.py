@@ -158,3 +158,20 @@ def test_exported_documents_read_back(spark, small_dir):
     got = parsed.join(users, "user_id").select("user_id", F.size("viewed_games").alias("v"),
                                                 F.size("game_ratings").alias("r"))
     assert _rows(got) == _rows(expect.select("user_id", "v", "r"))
+
+
+def test_ingest_report_counts(spark, small_dir):
+    from questrank.sources import app_list as al
+    from questrank.sources import catalog_files as cf
+
+    app = spark.read.parquet(os.path.join(small_dir, "app_list.parquet"))
+    store = spark.read.parquet(os.path.join(small_dir, "store_payloads.parquet"))
+    stats = spark.read.parquet(os.path.join(small_dir, "stats_payloads.parquet"))
+    listed = {r.appid for r in al.parse_app_list(app).select("appid").collect()}
+    usable = {r.appid for r in pl.unwrap_payloads(store, stats).select("appid").collect()}
+    first = cf.ingest_report(app, store, stats).first()
+    assert (first.total, first.succeeded, first.skipped) == (len(listed), len(listed & usable), 0)
+    assert first.failed == len(listed - usable)
+    stored = spark.createDataFrame([(i,) for i in sorted(listed)[:5]], "appid long")
+    again = cf.ingest_report(app, store, stats, stored).first()
+    assert again.skipped == 5 and again.succeeded + again.failed + again.skipped == again.total
