@@ -102,8 +102,9 @@ def deduplicate(docs: DataFrame, cells: int = 1 << 25) -> DataFrame:
     marked = stored(rows.mapInArrow(look_up, "doc_id long, digest binary, row long, maybe_repeated boolean"),
                     "marked-digests")
     suspects = marked.where("maybe_repeated")
-    groups = suspects.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
-                                            F.count("*").alias("group_size"))
+    # Read from files, the groups are dealt out anew for the join, in which Spark can then split a large group's rows.
+    groups = stored(suspects.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
+                                                   F.count("*").alias("group_size")), "groups")
     repeated = suspects.join(groups, "digest").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "digest")
