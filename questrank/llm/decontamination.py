@@ -129,8 +129,8 @@ def find_leaks(docs: DataFrame, items: list[tuple[int, str]], least_cosine: floa
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = known.value
-        coder = WordCoder(lambda words: [np.array([numbers[x] for x in WORD.findall(w.lower()) if x in numbers], np.uint32)
-                                         for w in words])
+        coder = WordCoder(lambda words: [np.array([numbers[x] for x in WORD.findall(w.lower()) if x in numbers],
+                                                  np.uint32).tobytes() for w in words])
         for batch in batches:
             for piece in text_slices(batch):
                 ids, sizes = coder(piece["text"])

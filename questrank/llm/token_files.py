@@ -19,6 +19,7 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,20 +36,36 @@ from .words import WordCoder, text_slices
 MAGIC = b"TPLN"
 BLOCK_IDS = 1 << 18
 END_ID = 2
+WORDS_AT_ONCE = 200
 
 
+@cache
 def word_encoder(path: str) -> WordCoder:
     """Encodes whole texts with a tokenizer that drops white space, word by word.
 
     No token of such a tokenizer spans white space, so a text's ids are those
-    of its words.
+    of its words.  Words new to this process are encoded together, with a
+    special token between them to find their ends.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return WordCoder(lambda words: [np.array(x.ids, np.uint32) for x in
-                                    tokenizer.encode_batch(words, add_special_tokens=False)], END_ID)
+    mark_id, mark = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
+
+    def encode(words: list[str]) -> list[bytes]:
+        marked = [w + mark if mark not in w else mark for w in words]
+        rows = ["".join(marked[i:i + WORDS_AT_ONCE]) for i in range(0, len(marked), WORDS_AT_ONCE)]
+        found = [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(rows, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        ends, data = np.flatnonzero(ids == mark_id) * 4, ids.tobytes()
+        pieces = [data[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]
+        for i, word in enumerate(words):
+            if mark in word:
+                pieces[i] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+        return pieces
+
+    return WordCoder(encode, END_ID)
 
 
 class TokenFileWriter:

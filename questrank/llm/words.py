@@ -21,14 +21,16 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
 class WordCoder:
     """Ids of texts as the joined ids of their words.
 
-    ``encode`` gives the ids of each of a list of words.  Words end at spaces
+    ``encode`` gives the ids of each of a list of words, as the bytes of
+    unsigned 32-bit integers.  Words end at spaces
     and line breaks; all other characters stay inside them.  ``end`` is added
     to every text.  At most ``most`` words are remembered from text to text.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], end: int | None = None, most: int = 300_000):
-        self.encode, self.end, self.most = encode, [] if end is None else [end], most
-        self.known: dict[str, np.ndarray] = {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], end: int | None = None, most: int = 500_000):
+        self.encode, self.most = encode, most
+        self.end = np.array([] if end is None else [end], np.uint32).tobytes()
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the number of ids of each text."""
@@ -39,9 +41,9 @@ class WordCoder:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
         self.known.update(zip(new, self.encode(new), strict=True))
-        pieces = [*(self.known[w] for w in distinct), np.array(self.end, np.uint32)]
-        lengths = np.array([len(p) for p in pieces])
-        starts, ids = np.cumsum(lengths) - lengths, np.concatenate(pieces).astype(np.uint32)
+        pieces = [*map(self.known.__getitem__, distinct), self.end]
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        starts, ids = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(pieces), np.uint32)
         ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
         order = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(distinct))
         sizes = lengths[order]
