@@ -116,7 +116,7 @@ def _describe(parts: int):
 
 
 def _count_own(table: pa.Table) -> pa.Table:
-    """How many of the shingles in one part each set has to itself."""
+    """How many of the shingles in one part each set has to itself; sets are dealt into as many bins as there are parts."""
     shingle = np.frombuffer(b"".join(table["shingles"].to_pylist()), "<u4")
     owner = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
     order = np.argsort(shingle, kind="stable")
@@ -124,7 +124,21 @@ def _count_own(table: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
     least, most = np.minimum.reduceat(owner, starts), np.maximum.reduceat(owner, starts)
     sets, own = np.unique(least[(least == most) & (least != 0)], return_counts=True)
-    return pa.table({"set_id": sets, "own": own.astype(np.int64)})
+    bins = sets.view(np.uint64) % np.uint64(table["parts"][0].as_py())
+    order = np.argsort(bins, kind="stable")
+    sets, own, bins = sets[order], own[order], bins[order]
+    starts = np.flatnonzero(np.concatenate([[True], bins[1:] != bins[:-1]])[:len(bins)])
+    ends = np.append(starts[1:], len(bins))
+    return pa.table({"bin": bins[starts].astype(np.int64),
+                     "sets": pa.array([sets[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                     "own": pa.array([own[a:b].astype(np.int64).tobytes() for a, b in zip(starts, ends)], pa.binary())})
+
+
+def _sum_own(table: pa.Table) -> pa.Table:
+    """The counts of all parts together, for the sets in one bin."""
+    sets, own = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("sets", "own"))
+    sets, at = np.unique(sets, return_inverse=True)
+    return pa.table({"set_id": sets, "own": np.bincount(at, own, len(sets)).astype(np.int64)})
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,8 +260,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketch = stored(docs.select("doc_id", "text").mapInArrow(
         _describe(parts), "doc_id long, n_shingles long, set_id long, part int, shingles binary, owners binary"), "shingles")
     rows = sketch.where("part is null").select("doc_id", "n_shingles", "set_id")
-    own = (sketch.where("part is not null").select("part", "shingles", "owners").groupBy("part")
-           .applyInArrow(_count_own, "set_id long, own long").groupBy("set_id").agg(F.sum("own").alias("own")))
+    own = (sketch.where("part is not null").select("part", "shingles", "owners", F.lit(parts).alias("parts"))
+           .groupBy("part").applyInArrow(_count_own, "bin long, sets binary, own binary")
+           .groupBy("bin").applyInArrow(_sum_own, "set_id long, own long"))
     classes = stored(rows.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id")),
                      "classes")
     few = F.coalesce("own", F.lit(0)) <= F.col("n_shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100)
