@@ -72,19 +72,19 @@ DEFAULT_WEATHER = "sunny"
 DEFAULT_MOOD = "relaxed"
 
 # Explanation texts: compatibility bands, dayparts and moods.
-EXPLAIN_COMPATIBLE = "[OK] Compatible with your device"
-EXPLAIN_MAYBE = "[!] May run on your device"
-EXPLAIN_INCOMPATIBLE = "[X] May not be compatible with your device"
-EXPLAIN_NIGHT_HORROR = "Perfect for evening - horror experience!"
-EXPLAIN_NIGHT = "Great for late night gaming"
-EXPLAIN_MORNING = "Good to start your day"
+EXPLAIN_COMPATIBLE = "Runs well on your device"
+EXPLAIN_MAYBE = "Should run, perhaps on lower settings"
+EXPLAIN_INCOMPATIBLE = "Your device may struggle with it"
+EXPLAIN_NIGHT_HORROR = "Scary fun for the dark hours"
+EXPLAIN_NIGHT = "Fits a late session"
+EXPLAIN_MORNING = "An easy opening to the day"
 EXPLAIN_MOODS = {
-    "tired": "Light gameplay, no intense focus needed",
-    "excited": "Action-packed for you!",
-    "relaxed": "Relax and enjoy",
-    "stressed": "Helps you de-stress",
+    "tired": "Asks little of you",
+    "excited": "Plenty of thrills",
+    "relaxed": "Calm and unhurried",
+    "stressed": "Takes your mind off things",
 }
-EXPLAIN_QUALITY = "Highly rated ({}%)"
+EXPLAIN_QUALITY = "Quality score of {}%"
 
 # Device form labels, in form order.
 DEVICE_TYPES = ["PC Desktop", "Laptop", "Gaming Laptop", "Phone", "Tablet", "Console (PS/Xbox)",

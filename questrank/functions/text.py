@@ -16,46 +16,57 @@ def clean_text(col: Column) -> Column:
 
 def normalize_tag(col: Column) -> Column:
     """Lower-case, trim, then replace every space and '-' with '_'."""
-    return F.translate(F.trim(F.lower(col)), " -", "__")
+    return F.translate(F.regexp_replace(F.lower(col), r"(?U)^\s+|\s+$", ""), " -", "__")
 
 
-def json_raw(col: Column, fields: list[str]) -> Column:
+# A JSON text takes double quotes only.
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def json_raw(col: Column, fields: list[str], typed: set[str] = frozenset()) -> Column:
     """Parse a JSON object into a struct of the raw text of each named field.
 
+    The ``typed`` fields keep their JSON type instead (as variants), for
+    ``text_or_empty`` and ``as_long`` to tell texts and integers from other values.
     A field that holds an object or list keeps its compact JSON text, a
     scalar its text; a missing field is null.  Mistyped fields never null
     the whole record, so later steps can test and parse each one alone.
     """
-    schema = "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">"
-    return F.from_json(col, schema)
+    schema = "struct<" + ",".join(f"`{f}`:{'variant' if f in typed else 'string'}" for f in fields) + ">"
+    return F.from_json(col, schema, STRICT)
 
 
 def compact_object(col: Column) -> Column:
     """Compact JSON text of ``col`` if it is a whole JSON object, else null."""
-    wrapped = F.from_json(F.concat(F.lit('{"o":'), col, F.lit("}")), "struct<o:string>")["o"]
+    wrapped = F.from_json(F.concat(F.lit('{"o":'), col, F.lit("}")), "struct<o:string>", STRICT)["o"]
     return F.when(wrapped.startswith("{"), wrapped)
 
 
+def json_list(raw: Column) -> Column:
+    """The raw text of a JSON list; null for anything else (a lone object would be read as a list of one)."""
+    return F.when(raw.startswith("["), raw)
+
+
 def joined_list(raw: Column, sep: str = ";") -> Column:
     """A JSON list of strings joined by ``sep`` without empty members; '' otherwise."""
-    arr = F.from_json(raw, "array<string>")
+    arr = F.from_json(json_list(raw), "array<string>")
     return F.coalesce(F.array_join(F.filter(arr, lambda x: x.isNotNull() & (x != "")), sep), F.lit(""))
 
 
 def joined_descriptions(raw: Column, sep: str = ";") -> Column:
     """The ``description`` of each element of a JSON list joined by ``sep``; '' for a non-list."""
-    arr = F.from_json(raw, "array<struct<description:string>>")
+    arr = F.from_json(json_list(raw), "array<struct<description:string>>")
     return F.coalesce(F.array_join(F.transform(arr, lambda x: x["description"]), sep), F.lit(""))
 
 
-def as_long(raw: Column) -> Column:
-    """Integer value of a raw JSON scalar, 0 if it is missing or not an integer."""
-    return F.coalesce(raw.try_cast("bigint"), F.lit(0).cast("bigint"))
+def as_long(value: Column) -> Column:
+    """A JSON value (variant) if it is an integer; 0 if it is missing or anything else, also digits in quotes."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 
-def text_or_empty(raw: Column) -> Column:
-    """Raw text of a field, '' when missing or null."""
-    return F.coalesce(raw, F.lit(""))
+def text_or_empty(value: Column) -> Column:
+    """A JSON value (variant) if it is a text; '' if it is missing or of another type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).otherwise(F.lit(""))
 
 
 def contains_ci(text: Column, needle: Column) -> Column:

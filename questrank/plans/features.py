@@ -123,6 +123,11 @@ def use_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_item_vectors(spark, data_dir)[0]
 
 
+def rejected_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied item vectors that can't be used, each with the reason."""
+    return iv.rejected_vectors(read_table(spark, data_dir, "item_vectors"))
+
+
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten items by cosine for each accepted supplied vector used as a query (nothing excluded).
 

@@ -66,6 +66,11 @@ WHERE regexp_full_match(raw, '[0-9]+') AND TRY_CAST(raw AS BIGINT) IS NOT NULL
 """
 
 
+def display_media(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pictures and videos that each item's page shows."""
+    return pl.display_media(pl.unwrap_payloads(*payloads(spark, data_dir)))
+
+
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Succeeded, failed, skipped and total listed items of a run with no earlier store."""
     store, stats = payloads(spark, data_dir)
@@ -87,8 +92,13 @@ def ingest_catalog_batch(spark: SparkSession, data_dir: str, out_path: str | Non
     tables = cf.ingest_batch(read_table(spark, data_dir, "app_list"), read_table(spark, data_dir, "listing_pages"),
                              store, stats, read_table(spark, data_dir, "tag_vocabulary"),
                              cut_lineage(stored) if stored is not None else None)
-    for name, df in tables.items():
-        df.write.mode("append").parquet(os.path.join(out, name))
+    # Items last: they say what is stored, so a run that breaks off is made up for by the next one.
+    for name in sorted(tables, key=lambda table: table == "items"):
+        path, table = os.path.join(out, name), tables[name]
+        if table_exists(spark, path):
+            item_id = table.columns[0]
+            table = table.join(spark.read.parquet(path).select(item_id).distinct(), item_id, "left_anti")
+        table.write.mode("append").parquet(path)
     return spark.read.parquet(items_dir)
 
 

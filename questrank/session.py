@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -36,15 +37,20 @@ def build_session(master: str | None = None, app_name: str = "questrank",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` when the cluster names one.  Only
-    when it is unset (local runs and tests) a private scratch folder is made
-    and registered, so later calls in the same session reuse it.
+    Taken from ``spark.checkpoint.dir`` when the cluster names one, else from
+    the directory given to ``setCheckpointDir``.  Without either, a local
+    session gets a private scratch folder; on a cluster that is an error,
+    because executors don't share local folders.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    conf_dir, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if in_use:
+        return conf_dir or in_use
     if not conf_dir:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         conf_dir = tempfile.mkdtemp(prefix="questrank-")
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
-    spark.sparkContext.setCheckpointDir(conf_dir)
+    context.setCheckpointDir(conf_dir)
     return conf_dir
 
 

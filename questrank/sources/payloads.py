@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import (as_long, clean_text, compact_object, joined_descriptions,
-                              joined_list, json_raw, normalize_tag, text_or_empty)
+from ..functions.text import (STRICT, as_long, clean_text, compact_object, joined_descriptions,
+                              joined_list, json_list, json_raw, normalize_tag, text_or_empty)
 
 # Fields of the store ``data`` object that the flat tables read.
 STORE_FIELDS = [
@@ -25,21 +25,32 @@ STORE_FIELDS = [
     "mac_requirements", "linux_requirements", "support_info",
 ]
 
+# Those of them, and of the statistics object, whose JSON type decides how they are read.
+STORE_TYPED = {"name", "detailed_description", "about_the_game", "short_description", "supported_languages",
+               "header_image", "background", "website"}
+STATS_TYPED = {"positive", "negative", "average_forever", "median_forever", "owners"}
+
 # Fields of the statistics object that the flat tables read.
 STATS_FIELDS = ["positive", "negative", "average_forever", "median_forever", "owners", "tags"]
 
 
+def ends_as_object(body: Column) -> Column:
+    """Whether nothing but white space follows the last closing brace; the parser stops there and doesn't look on."""
+    return F.rtrim(F.translate(body, "\t\r\n", "   ")).endswith("}")
+
+
 def usable_store(store_payloads: DataFrame) -> DataFrame:
     """Store rows whose envelope is keyed by their own id with success true and object data.
 
     Returns ``appid, fetch_id, fetched_at, data`` with ``data`` as compact JSON text.
     """
     # One parse: the envelope as a map from key to (success, raw data text).
-    env = F.from_json("body", "map<string,struct<success:string,data:string>>")
+    env = F.from_json("body", "map<string,struct<success:boolean,data:string>>", STRICT)
     inner = F.try_element_at(env, F.col("appid").cast("string"))
     return (
-        store_payloads.select("appid", "fetch_id", "fetched_at", inner.alias("m"))
-        .where((F.col("m.success") == "true") & F.col("m.data").startswith("{"))
+        store_payloads.where(ends_as_object(F.col("body")))
+        .select("appid", "fetch_id", "fetched_at", inner.alias("m"))
+        .where(F.col("m.success") & F.col("m.data").startswith("{"))
         .select("appid", "fetch_id", "fetched_at", F.col("m.data").alias("data"))
     )
 
@@ -82,8 +93,8 @@ def pair_earliest(store_rows: DataFrame, stats_rows: DataFrame) -> DataFrame:
 
 def parsed_payloads(pairs: DataFrame) -> DataFrame:
     """Add ``d`` and ``s``: structs of the raw text of each store and statistics field."""
-    return pairs.withColumn("d", json_raw(F.col("data"), STORE_FIELDS)).withColumn(
-        "s", json_raw(F.col("stats"), STATS_FIELDS))
+    return pairs.withColumn("d", json_raw(F.col("data"), STORE_FIELDS, STORE_TYPED)).withColumn(
+        "s", json_raw(F.col("stats"), STATS_FIELDS, STATS_TYPED))
 
 
 def _ensure_parsed(df: DataFrame) -> DataFrame:
@@ -102,7 +113,7 @@ def item_columns() -> list[Column]:
         text_or_empty(d["name"]).alias("name"),
         F.when(release["coming_soon"] == "true", F.lit("")).otherwise(
             F.coalesce(release["date"], F.lit(""))).alias("release_date"),
-        F.when(F.instr(F.lower(d["supported_languages"]), "english") > 0, 1).otherwise(0).alias("english"),
+        F.when(F.instr(F.lower(text_or_empty(d["supported_languages"])), "english") > 0, 1).otherwise(0).alias("english"),
         joined_list(d["developers"]).alias("developer"),
         joined_list(d["publishers"]).alias("publisher"),
         F.coalesce(F.array_join(F.map_keys(F.map_filter(platforms, lambda k, v: v == "true")), ";"),
@@ -111,7 +122,7 @@ def item_columns() -> list[Column]:
         joined_descriptions(d["categories"]).alias("categories"),
         joined_descriptions(d["genres"]).alias("genres"),
         F.coalesce(F.array_join(F.map_keys(tags), ";"), F.lit("")).alias("steamspy_tags"),
-        as_long(F.from_json(d["achievements"], "struct<total:string>")["total"]).alias("achievements"),
+        as_long(F.from_json(d["achievements"], "struct<total:variant>")["total"]).alias("achievements"),
         as_long(s["positive"]).alias("positive_ratings"),
         as_long(s["negative"]).alias("negative_ratings"),
         as_long(s["average_forever"]).alias("average_playtime"),
@@ -129,9 +140,9 @@ def extract_items(pairs: DataFrame) -> DataFrame:
 def description_columns() -> list[Column]:
     """The three cleaned description texts over a parsed payload pair."""
     return [
-        clean_text(F.col("d.detailed_description")).alias("detailed_description"),
-        clean_text(F.col("d.about_the_game")).alias("about_the_game"),
-        clean_text(F.col("d.short_description")).alias("short_description"),
+        clean_text(text_or_empty(F.col("d.detailed_description"))).alias("detailed_description"),
+        clean_text(text_or_empty(F.col("d.about_the_game"))).alias("about_the_game"),
+        clean_text(text_or_empty(F.col("d.short_description"))).alias("short_description"),
     ]
 
 
@@ -142,8 +153,8 @@ def extract_descriptions(pairs: DataFrame) -> DataFrame:
 
 def media_columns() -> list[Column]:
     """Header, background, screenshot thumbnails (empties kept) and 480p movie URLs (empties dropped)."""
-    shots = F.from_json(F.col("d.screenshots"), "array<struct<path_thumbnail:string>>")
-    movies = F.from_json(F.col("d.movies"), "array<struct<mp4:map<string,string>>>")
+    shots = F.from_json(json_list(F.col("d.screenshots")), "array<struct<path_thumbnail:string>>")
+    movies = F.from_json(json_list(F.col("d.movies")), "array<struct<mp4:map<string,string>>>")
     movie_urls = F.filter(F.transform(movies, lambda m: m["mp4"]["480"]),
                           lambda u: u.isNotNull() & (u != ""))
     return [
@@ -160,6 +171,26 @@ def extract_media(pairs: DataFrame) -> DataFrame:
     return _ensure_parsed(pairs).select(F.col("appid").alias("steam_appid"), *media_columns())
 
 
+def display_media(pairs: DataFrame, screenshots: int = 9, videos: int = 2) -> DataFrame:
+    """The pictures and videos an item's page shows, from the first elements of each list.
+
+    A screenshot is its thumbnail or, without one, the full picture; a video is
+    its 480-line WebM file or else the MP4 file.  Elements without a URL are left out.
+    """
+    p = _ensure_parsed(pairs)
+    shots = F.from_json(json_list(F.col("d.screenshots")), "array<struct<path_thumbnail:string,path_full:string>>")
+    movies = F.from_json(json_list(F.col("d.movies")), "array<struct<webm:map<string,string>,mp4:map<string,string>>>")
+    shown = F.transform(F.slice(shots, 1, screenshots), lambda x: F.coalesce(x["path_thumbnail"], x["path_full"]))
+    played = F.transform(F.slice(movies, 1, videos), lambda x: F.coalesce(F.nullif(x["webm"]["480"], F.lit("")), x["mp4"]["480"]))
+
+    def urls(values: Column) -> Column:
+        return F.coalesce(F.filter(values, lambda u: u.isNotNull() & (u != "")), F.array().cast("array<string>"))
+
+    return p.select("appid", text_or_empty(F.col("d.header_image")).alias("header_image"),
+                    text_or_empty(F.col("d.background")).alias("background"),
+                    urls(shown).alias("screenshots"), urls(played).alias("videos"))
+
+
 def _requirements_text(raw: Column) -> Column:
     m = F.from_json(raw, "map<string,string>")
     text = F.concat(F.lit("Minimum: "), F.coalesce(m["minimum"], F.lit("")),
@@ -184,7 +215,7 @@ def extract_requirements(pairs: DataFrame) -> DataFrame:
 def extract_support(pairs: DataFrame) -> DataFrame:
     """Website and support contacts; missing values become ''."""
     p = _ensure_parsed(pairs)
-    info = F.from_json(F.col("d.support_info"), "struct<url:string,email:string>")
+    info = F.from_json(F.col("d.support_info"), "struct<url:variant,email:variant>")
     return p.select(
         F.col("appid").alias("steam_appid"),
         text_or_empty(F.col("d.website")).alias("website"),

@@ -25,12 +25,13 @@ from ..sources.catalog_files import PAYLOAD_SCHEMA, flat_tables
 from .sinks import child, read_batches, table_exists, write_batch
 
 
-def ingest_batch(spark: SparkSession, pairs: DataFrame, batch_id: int, out: str, vocabulary: DataFrame) -> None:
-    """Write the flat tables for items completed in this micro-batch of joined payload pairs."""
+def ingest_batch(spark: SparkSession, pairs: DataFrame, batch_id: int, out: str, vocabulary: DataFrame,
+                 listed: DataFrame) -> None:
+    """Write the flat tables for listed items completed in this micro-batch of joined payload pairs."""
     store = pairs.select("appid", "fetch_id", "fetched_at", "data").distinct()
     stats = pairs.select("appid", F.col("s_fetch_id").alias("fetch_id"), F.col("s_fetched_at").alias("fetched_at"),
                          "stats").distinct()
-    chosen = pl.pair_earliest(store, stats)
+    chosen = pl.pair_earliest(store, stats).join(listed, "appid", "left_semi")
     items_path = child(out, "items")
     if table_exists(spark, items_path):
         done = read_batches(spark, items_path, None, before=batch_id).select("appid")
@@ -59,12 +60,12 @@ def payload_pairs(spark: SparkSession, store_source: str, stats_source: str,
 
 
 def run_stream_ingest(spark: SparkSession, store_source: str, stats_source: str, vocabulary: DataFrame,
-                      out: str, checkpoint: str, max_files: int | None = None,
+                      listed: DataFrame, out: str, checkpoint: str, max_files: int | None = None,
                       globs: dict | None = None) -> DataFrame:
-    """Ingest everything landed so far (available now) and return the items table."""
+    """Ingest all landed payloads of ``listed`` items (appid) and return the items table."""
     vocab = vocabulary.select("tag").distinct()
     query = (payload_pairs(spark, store_source, stats_source, max_files, globs).writeStream
-             .foreachBatch(lambda df, batch_id: ingest_batch(spark, df, batch_id, out, vocab))
+             .foreachBatch(lambda df, batch_id: ingest_batch(spark, df, batch_id, out, vocab, listed))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return items_table(spark, out)

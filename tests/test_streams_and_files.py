@@ -88,13 +88,14 @@ def test_ingest_stream_equals_batch_across_restart(spark, data_root):
     for name, df in (("store", store), ("stats", stats)):
         df.where(F.col("fetched_at") < cut).write.parquet(os.path.join(run, name, "a"))
     out, ckpt = os.path.join(run, "tables"), os.path.join(run, "ckpt")
-    si.run_stream_ingest(spark, os.path.join(run, "store", "*"), os.path.join(run, "stats", "*"), vocab, out, ckpt,
+    listed = store.where("appid % 3 > 0").select("appid").distinct()
+    si.run_stream_ingest(spark, os.path.join(run, "store", "*"), os.path.join(run, "stats", "*"), vocab, listed, out, ckpt,
                          max_files=1)
     for name, df in (("store", store), ("stats", stats)):
         df.where(F.col("fetched_at") >= cut).write.parquet(os.path.join(run, name, "b"))
-    got = si.run_stream_ingest(spark, os.path.join(run, "store", "*"), os.path.join(run, "stats", "*"), vocab, out,
+    got = si.run_stream_ingest(spark, os.path.join(run, "store", "*"), os.path.join(run, "stats", "*"), vocab, listed, out,
                                ckpt, max_files=1)
-    expect = pl.extract_items(pl.unwrap_payloads(store, stats))
+    expect = pl.extract_items(pl.unwrap_payloads(store, stats)).where("appid % 3 > 0")
     assert got.count() == got.select("appid").distinct().count()
     assert _rows(got.drop("batch")) == _rows(expect)
 
