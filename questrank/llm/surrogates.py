@@ -32,6 +32,7 @@ PATTERNS = {
     "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?+",
 }
 ANY = "|".join(PATTERNS.values())
+SAME_LENGTH = 4  # attempts that keep a value's length
 
 # Given names and name syllables, for each script.
 GIVEN = {
@@ -77,13 +78,15 @@ def draw_surrogates(values: DataFrame, key: str, attempt: int) -> DataFrame:
         return F.sha2(F.concat_ws("\n", F.lit(key), *parts, F.lit(attempt)), 256)
 
     whole = digest("kind", "value")
+    # Short numbers and addresses may run out of surrogates of their length, so late attempts add a digit each.
+    longer = F.concat(F.lit(""), *((_byte(whole, i) % 10).cast("string") for i in range(attempt - SAME_LENGTH)))
     domain = F.substring_index("value", "@", -1)
     ending = F.concat(F.lit("."), F.substring_index(domain, ".", -1))
     host = F.substring(domain, F.lit(1), F.length(domain) - F.length(ending))
-    mail = F.concat(_same_classes(F.substring_index("value", "@", 1), whole, "abcdefghijklmnopqrstuvwxyz"), F.lit("@"),
+    mail = F.concat(_same_classes(F.substring_index("value", "@", 1), whole, "abcdefghijklmnopqrstuvwxyz"), longer, F.lit("@"),
                     _same_classes(host, F.sha2(F.concat_ws("\n", F.lit(key), host), 256), "abcdefghijklmnopqrstuvwxyz"), ending)
     first = F.substring("value", 1, 1)
-    drawn = F.concat(first, _same_classes(F.expr("substring(value, 2)"), whole, "abcdef"))
+    drawn = F.concat(first, _same_classes(F.expr("substring(value, 2)"), whole, "abcdef"), longer)
     surrogate = (F.when(F.col("kind") == "email", mail)
                  .when(F.col("kind") == "address", F.concat_ws(".", *((_byte(whole, i) % 254 + 1).cast("string") for i in range(4))))
                  .when(F.col("kind") == "card", _with_check_digit(F.col("drawn")))
@@ -137,13 +140,13 @@ def _values(entity: Column, kind: Column) -> Column:
 
 
 def _in_format(entity: Column, surrogate: Column) -> Column:
-    """The surrogate's digits with the entity's separators."""
+    """The surrogate's digits with the entity's separators; surplus digits follow at the end."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
     filled = F.aggregate(F.split(entity, ""), start, lambda done, c: F.when(
         c.between("0", "9"), F.struct(F.concat(done["text"], F.substring(surrogate, done["next"], F.lit(1))).alias("text"),
                                       (done["next"] + 1).alias("next")))
         .otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["next"].alias("next"))))
-    return filled["text"]
+    return F.concat(filled["text"], F.substring(surrogate, filled["next"], F.length(surrogate)))
 
 
 def replacements(entities: DataFrame, key: str) -> DataFrame:

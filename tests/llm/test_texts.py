@@ -112,6 +112,13 @@ def test_surrogates_are_distinct(spark):
     assert len(got) == 201 == len({r.surrogate for r in got}) and not {r.surrogate for r in got} & {r.value for r in got}
 
 
+def test_surrogates_suffice_where_all_of_one_length_are_taken(spark):
+    # Made-up addresses: one has nothing to replace, and all those with one letter are in use.
+    values = [("email", "_@-.com")] + [("email", f"{c}@b.org") for c in "abcdefghijklmnopqrstuvwxyzé"]
+    got = assign_surrogates(spark.createDataFrame(values, "kind string, value string"), "key").collect()
+    assert len(got) == 28 == len({r.surrogate for r in got}) and not {r.surrogate for r in got} & {r.value for r in got}
+
+
 def test_common_length():
     assert common_length(np.array([1, 2, 3, 2, 4]), np.array([2, 9, 3, 4, 2, 4])) == 4
     assert common_length(np.array([1]), np.array([], int)) == 0
