@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from .util import bounded_broadcast
-
 
 def word_tokens(text: Column, min_len: int = 3) -> Column:
     """Lower-cased white-space tokens longer than two characters."""
@@ -28,10 +26,15 @@ def word_tokens(text: Column, min_len: int = 3) -> Column:
 
 
 def train_word_vectors(texts: DataFrame, dim: int = 100, window: int = 5, min_count: int = 1,
-                       seed: int = 42) -> DataFrame:
-    """``word, vec``: skip-gram vectors trained on every text's tokens."""
+                       seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """``word, vec``: skip-gram vectors trained on every text's tokens.
+
+    Each of ``partitions`` (one for each core unless given) trains on its share
+    of the texts; the results are combined after every pass.
+    """
+    partitions = partitions or texts.sparkSession.sparkContext.defaultParallelism
     sentences = texts.select(word_tokens(F.col("text")).alias("tokens"))
-    model = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=seed,
+    model = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=seed, numPartitions=partitions,
                      inputCol="tokens", outputCol="out").fit(sentences)
     return model.getVectors().select("word", vector_to_array("vector").alias("vec"))
 
@@ -39,7 +42,7 @@ def train_word_vectors(texts: DataFrame, dim: int = 100, window: int = 5, min_co
 def mean_word_vectors(texts: DataFrame, words: DataFrame, dim: int) -> DataFrame:
     """``appid, vec``: the mean vector of each text's in-vocabulary tokens (repeats counted); zeros if none."""
     toks = texts.select("appid", F.explode(word_tokens(F.col("text"))).alias("word"))
-    hits = toks.join(bounded_broadcast(words), "word").select("appid", array_to_vector("vec").alias("v"))
+    hits = toks.join(words, "word").select("appid", array_to_vector("vec").alias("v"))
     means = hits.groupBy("appid").agg(Summarizer.mean(F.col("v")).alias("m")).select(
         "appid", vector_to_array("m").alias("vec"))
     zeros = F.array_repeat(F.lit(0.0), dim)
@@ -68,7 +71,7 @@ def hashing_encoder(dim: int = 64) -> Callable[[], Callable[[np.ndarray], np.nda
     return make
 
 
-def encode_texts(texts: DataFrame, make_encoder: Callable, dim: int, max_chars: int | None = 500,
+def encode_texts(texts: DataFrame, make_encoder: Callable, dim: int, max_chars: int | None = None,
                  batch_size: int = 32) -> DataFrame:
     """``appid, vec``: a caller-supplied encoder applied to every text in batches of ``batch_size``.
 

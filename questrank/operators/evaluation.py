@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .util import bounded_broadcast, global_rank
+from .util import global_rank
 
 
 def sample_seeds(catalog: DataFrame, n: int = 50, salt: str = "") -> DataFrame:
@@ -47,7 +47,7 @@ def catalog_relevant_counts(seeds: DataFrame, catalog: DataFrame, list_seed: str
     sets = catalog.groupBy(tokens.alias("tokens")).agg(F.count(F.lit(1)).alias("items"))
     seed_sets = seeds.select(list_seed).distinct().join(
         catalog.select(F.col("appid").alias(list_seed), tokens.alias("own")), list_seed)
-    overlap = seed_sets.join(bounded_broadcast(sets), F.arrays_overlap("own", "tokens"))
+    overlap = seed_sets.join(sets, F.arrays_overlap("own", "tokens"))
     counted = overlap.groupBy(list_seed).agg((F.sum("items") - 1).alias("n_rel"))
     return seed_sets.select(list_seed).join(counted, list_seed, "left").fillna(0, subset=["n_rel"])
 

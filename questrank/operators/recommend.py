@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from ..functions import context as C
 from ..functions import rules as R
-from ..session import cut_lineage
+from ..session import cut_lineage, spread
 from .devices import compatibility_score, item_hardware, with_device_defaults
 from .ranking import recommend_popular
 from .similarity import hybrid_top_k
-from .util import bounded_broadcast, partition_for_expansion, score_key, top_n
+from .util import score_key, top_n
 
 
 def seed_lists(seeds: DataFrame, vectors: DataFrame, catalog: DataFrame, k: int,
@@ -52,7 +52,7 @@ def multi_seed(requests: DataFrame, lists: DataFrame, catalog: DataFrame, n: int
     """
     seeds = last_selections(requests, last)
     top = lists.where(F.col("rank") <= 2 * n).select("seed", "appid", "hybrid_score")
-    cands = seeds.join(bounded_broadcast(top), "seed")
+    cands = seeds.join(top, "seed")
     chosen = requests.select("request_id", F.explode("selected").alias("appid")).where(F.col("appid").isNotNull())
     kept = cands.join(chosen.distinct(), ["request_id", "appid"], "left_anti")
     return kept.groupBy("request_id", "appid").agg(
@@ -87,7 +87,7 @@ def route_candidates(requests: DataFrame, vectors: DataFrame, catalog: DataFrame
         # Read by two joins and their size checks: computed once and kept in the shared folder.
         lists = cut_lineage(seed_lists(seeds, vectors, catalog, 3 * n))
     seed_rows = seeded.select("request_id", "seed").join(
-        bounded_broadcast(lists.select("seed", "appid", "hybrid_score")), "seed").select(
+        lists.select("seed", "appid", "hybrid_score"), "seed").select(
         "request_id", "appid", F.col("hybrid_score").alias("base_score"),
         F.lit(1).cast("bigint").alias("recommendation_count"), F.lit("seed").alias("route"))
     multi = multi_seed(selecting, lists, catalog, n).select(
@@ -117,7 +117,7 @@ def in_context_scores(candidates: DataFrame, requests: DataFrame, catalog: DataF
     """Multiplicative context score of every (request, candidate) row, with its factors."""
     ctx = context_columns(requests)
     items = item_hardware(catalog).join(catalog.select("appid", "genres", "quality_score"), "appid")
-    rows = candidates.join(ctx, "request_id").join(bounded_broadcast(items), "appid")
+    rows = candidates.join(ctx, "request_id").join(items, "appid")
     genres = F.col("genres")
     dev_cols = rows.select(
         "*", *[F.col("dev")[f].alias(f) for f in ["device_type", "cpu_tier", "gpu_tier", "ram_gb", "storage_gb",
@@ -178,8 +178,8 @@ def _keeps(price: Column, playtime: Column) -> Column:
 
 def filter_by_preferences(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """``request_id, appid`` of every eligible item inside each request's price and playtime filter."""
-    req = partition_for_expansion(preference_key(requests).select("request_id", "lo", "hi", "pt"), "request_id")
-    items = bounded_broadcast(catalog.select("appid", "price", "average_playtime"))
+    req = spread(preference_key(requests).select("request_id", "lo", "hi", "pt"), "request_id")
+    items = catalog.select("appid", "price", "average_playtime")
     return req.join(items, _keeps(F.col("price"), F.col("average_playtime"))).select("request_id", "appid")
 
 
@@ -197,7 +197,7 @@ def recommend_by_preferences(requests: DataFrame, vectors: DataFrame, catalog: D
     item_cols = catalog.select("appid", "price", "average_playtime", "quality_score", "genres",
                                F.lower(F.coalesce("genres", F.lit(""))).alias("genres_lc"))
     keys = req.select("lo", "hi", "pt").distinct()
-    bounds = bounded_broadcast(keys).join(item_cols, _keeps(F.col("price"), F.col("average_playtime"))).groupBy(
+    bounds = keys.join(item_cols, _keeps(F.col("price"), F.col("average_playtime"))).groupBy(
         "lo", "hi", "pt").agg(F.min("quality_score").alias("qmin"), F.max("quality_score").alias("qmax"))
     # Each seed's non-zero cells as (index, value): the per-pair cosine then touches only
     # those cells of the item vector (TF-IDF vectors are sparse) and allocates nothing.
@@ -208,8 +208,8 @@ def recommend_by_preferences(requests: DataFrame, vectors: DataFrame, catalog: D
     # parallel and the per-request top-n below needs no further shuffle.
     req = (req.withColumn("favs_lc", favs_lc).join(bounds, ["lo", "hi", "pt"])
            .join(seed_vec, "seed", "left"))
-    req = partition_for_expansion(req, "request_id")
-    items = bounded_broadcast(item_cols.join(vectors, "appid", "left"))
+    req = spread(req, "request_id")
+    items = cut_lineage(item_cols.join(vectors, "appid", "left"))
     pairs = req.join(items, _keeps(F.col("price"), F.col("average_playtime")))
     favs = F.coalesce(F.size(F.filter("favs_lc", lambda x: F.instr(F.col("genres_lc"), x) > 0)), F.lit(0))
     sim = F.when(F.col("seed_nz").isNotNull() & F.col("vec").isNotNull(),

@@ -1,9 +1,9 @@
 """Exact cosine top-k between query vectors and item vectors, computed in tiles.
 
 Cosine search is all-pairs by nature.  Both sides are cut into blocks by a
-hash of their id; every (query block, item block) tile is one task that
-multiplies the two unit-vector blocks with NumPy and keeps only each query's
-best ``k`` items of that tile.  A final grouped top-k merges the tiles.  Task
+hash of their id; every (query block, item block) tile is one group whose
+unit vectors are multiplied piece by piece with NumPy; only each query's
+best ``k`` items of the tile are kept.  A final grouped top-k merges the tiles.  Task
 memory is bounded by the block size, the output by ``k`` rows per query and
 tile, and no side is ever collected to the Spark driver.
 
@@ -29,20 +29,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import as_double_vector, unit
+from ..session import spread
 from .util import score_key, top_n
 
-# Rows per block: a 1024 x 1024 tile of doubles is 8 MB per task.
+# Rows multiplied at once: a 1024 x 1024 product of doubles is 8 MB.
 DEFAULT_BLOCK_ROWS = 1024
+# Products along each side of the largest tile.  Every vector is copied once for each opposing block, so blocks are large.
+TILE_PRODUCTS = 32
 
 RESULT_SCHEMA = "qid long, appid long, score double, sim double, aux double, aux2 double"
 
 
-def _blocks(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
+def _blocks(n: int, block_rows: int, cores: int) -> int:
+    """Blocks for ``n`` rows: enough to give each core some tiles, and more only where they would grow too large."""
+    products = max(1, math.ceil(n / block_rows))
+    return max(math.ceil(products / TILE_PRODUCTS), min(products, math.ceil(math.sqrt(4 * cores))))
 
 
-def _tile_top_k(k: int, exclude_self: bool, scorer: str, wc: float, wq: float):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+def _tile_top_k(k: int, exclude_self: bool, scorer: str, wc: float, wq: float, block_rows: int):
+    def multiply(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "appid": pd.Series([], dtype="int64"),
                               "score": pd.Series([], dtype="float64"), "sim": pd.Series([], dtype="float64"),
                               "aux": pd.Series([], dtype="float64"), "aux2": pd.Series([], dtype="float64")})
@@ -88,6 +93,14 @@ def _tile_top_k(k: int, exclude_self: bool, scorer: str, wc: float, wq: float):
             "aux": aux_full[rq, ri] if aux_full is not None else np.zeros(rq.shape[0]),
             "aux2": aux2_full[rq, ri] if aux2_full is not None else np.zeros(rq.shape[0]),
         })
+
+    def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = pd.concat([multiply(left, right[i:i + block_rows]) for i in range(0, max(1, len(right)), block_rows)])
+        order = found.assign(key=found["score"].round(9)).sort_values(["qid", "key", "appid"], ascending=[True, False, True])
+        return order.groupby("qid").head(k).drop(columns="key")
+
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([best(left[i:i + block_rows], right) for i in range(0, max(1, len(left)), block_rows)])
     return run
 
 
@@ -107,20 +120,17 @@ def pairwise_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: b
     # The item vector gets its own name so that a query side derived from the
     # same table (all-pairs neighbours) never shares the column with it.
     it = items.select(*[F.col(c).alias("ivec") if c == "vec" else F.col(c) for c in icols])
-    bq = _blocks(q.count(), block_rows)
-    bi = _blocks(it.count(), block_rows)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    bq = _blocks(q.count(), block_rows, cores)
+    bi = _blocks(it.count(), block_rows, cores)
     left = (q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)))
             .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(bi - 1)).cast("array<long>"))))
     right = (it.withColumn("ib", F.pmod(F.xxhash64("appid"), F.lit(bi)))
              .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<long>"))))
-    # An explicit partition count spreads the tiles over the cluster; adaptive
-    # execution would otherwise merge these small inputs into one task although
-    # each tile is a full block product.
-    n_parts = max(bq * bi, queries.sparkSession.sparkContext.defaultParallelism)
-    left = left.repartition(n_parts, "qb", "ib")
-    right = right.repartition(n_parts, "qb", "ib")
+    left = spread(left, "qb", "ib")
+    right = spread(right, "qb", "ib")
     tiles = (left.groupBy("qb", "ib").cogroup(right.groupBy("qb", "ib"))
-             .applyInPandas(_tile_top_k(k, exclude_self, scorer, wc, wq), RESULT_SCHEMA))
+             .applyInPandas(_tile_top_k(k, exclude_self, scorer, wc, wq, block_rows), RESULT_SCHEMA))
     return top_n(tiles, ["qid"], [F.desc(score_key(F.col("score"))), F.col("appid")], k)
 
 

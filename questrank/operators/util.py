@@ -1,24 +1,10 @@
-"""Small plan helpers shared by operators: bounded broadcasts and grouped top-n."""
+"""Small plan helpers shared by operators: rankings within groups and overall."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows above which a side that "should be small" is no longer broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    The count is one cheap job over an already small, derived table (a
-    vocabulary, a label set, distinct request parameters).  Past the bound the
-    plain DataFrame is returned and Spark plans a shuffle join instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int | None,
           rank_col: str = "rank") -> DataFrame:
@@ -48,19 +34,3 @@ def global_rank(df: DataFrame, order: list[Column], n: int | None = None, rank_c
         kept = kept.limit(n)
     w = Window.orderBy(*order)
     return kept.withColumn(rank_col, F.row_number().over(w))
-
-
-def partition_for_expansion(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a small driving table by ``key`` into the configured shuffle partition count.
-
-    Used before a join that multiplies every row by a whole catalog: the input
-    is small, so adaptive execution would coalesce it into one task, but the
-    work that follows is large.  An explicit count keeps the pairs spread over
-    the cluster, and the key partitioning serves the per-key ranking after it.
-    """
-    spark = df.sparkSession
-    try:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        n = spark.sparkContext.defaultParallelism
-    return df.repartition(max(n, spark.sparkContext.defaultParallelism), key)

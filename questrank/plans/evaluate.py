@@ -47,6 +47,18 @@ def ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return ev.ranking_metrics(ev.genre_relevance(lists, f.catalog), k)
 
 
+def ranking_metrics_catalog_truth(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Every requested seed's similarity list, measured against all catalog items that share a genre with the seed."""
+    f = tfidf_features(spark, data_dir)
+    seeds = request_seeds(spark, data_dir, f.catalog).select(F.col("qid").alias("appid"))
+    lists = cut_lineage(content_lists(f, seeds, k))
+    counts = ev.catalog_relevant_counts(lists, f.catalog)
+    metrics = ev.ranking_metrics(ev.genre_relevance(lists, f.catalog), k, relevant_counts=counts)
+    ranked = lists.groupBy("seed").agg(F.array_sort(F.collect_list(F.struct("rank", "appid")))["appid"].alias("recommended"))
+    return ranked.join(counts, "seed").join(metrics, "seed").select(
+        "seed", "recommended", F.col("n_rel").alias("relevant_items"), "precision_at_k", "recall_at_k", "ndcg_at_k")
+
+
 def list_diversity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     f = tfidf_features(spark, data_dir)
     seeds = request_seeds(spark, data_dir, f.catalog).select(F.col("qid").alias("appid"))

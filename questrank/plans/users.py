@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.context import context_weights as weights
+from ..functions.context import event_context
 from ..operators import devices as dv
 from ..operators import history as h
 from ..operators.devices import genre_requirements as _genre_requirements
@@ -25,6 +26,12 @@ def recent_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.recent_views(_interactions(spark, data_dir))
 
 
+def view_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's recent views with the daypart, hour and weekday in which they happened."""
+    return recent_views(spark, data_dir).select("user_id", "rank", "appid", "ts", event_context(F.col("ts")).alias("at")).select(
+        "user_id", "rank", "appid", "ts", "at.*")
+
+
 def selected_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.selected_items(_interactions(spark, data_dir))
 

@@ -60,27 +60,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
+    """Write ``df`` to the shared checkpoint folder and read it back.
 
-    Used where a result is read by several downstream branches, so that a
-    lost executor recomputes from the checkpoint rather than from raw input.
+    Used where several branches read a result.  Each of them then reads only
+    the columns and rows it needs, Spark knows the table's real size when it
+    picks a join, and a lost executor costs only its own tasks.
     """
-    shared_dir(df.sparkSession)
-    kept = df.persist()
-    cut = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return cut
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when its scan yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into a fixed number of partitions.
 
-    A large landing folder already splits into many scan tasks and is left
-    alone; a few big files (one row group each) would otherwise parse their
-    JSON in a single task.  The key partitioning is the one the following
-    per-key aggregation needs, so it adds no second shuffle.
+    For rows that are few but cause much work, like payloads to parse or
+    requests to pair with a catalog: adaptive execution would merge them into
+    one task.  The work per key that follows needs no further shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)

@@ -7,6 +7,8 @@ import math
 import pytest
 
 from questrank.operators import evaluation as ev
+from questrank.plans import catalog as catalog_plans
+from questrank.plans import evaluate
 
 
 def test_ranking_metrics_with_truth(spark):
@@ -69,3 +71,15 @@ def test_catalog_relevant_counts_match_pairs(spark):
         if s % 3 == 0:
             own = set(g.split(";"))
             assert got[s] == sum(1 for a, h in rows if a != s and own & set(h.split(";")))
+
+
+def test_lists_against_all_relevant_items(spark, small_dir):
+    catalog = {r.appid: set((r.genres or "").split(";")) for r in catalog_plans.eligible_catalog(spark, small_dir).collect()}
+    rows = evaluate.ranking_metrics_catalog_truth(spark, small_dir).collect()
+    assert rows and all(len(r.recommended) == 10 for r in rows)
+    for r in rows:
+        relevant = {a for a, genres in catalog.items() if a != r.seed and genres & catalog[r.seed]}
+        gains = [1 / math.log2(i + 2) for i, a in enumerate(r.recommended) if a in relevant]
+        ideal = sum(1 / math.log2(i + 2) for i in range(min(10, len(relevant))))
+        expected = (len(relevant), len(gains) / 10, len(gains) / max(1, len(relevant)), sum(gains) / (ideal or 1))
+        assert (r.relevant_items, r.precision_at_k, r.recall_at_k, r.ndcg_at_k) == pytest.approx(expected)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from questrank.operators import history as h
+from questrank.plans import users
 
 SCHEMA = ("event_id long, ts timestamp, user_id long, action string, appid long, source_appid long, query string, "
           "rating double, name string, genres string, price double")
@@ -174,3 +175,12 @@ def test_favorite_genres_match_replay_on_tables(spark, small_dir):
             per_user[r.user_id] = fav[-10:]
     expect = sorted((u, i + 1, g) for u, gs in per_user.items() for i, g in enumerate(gs))
     assert sorted(tuple(r) for r in h.favorite_genres(log).collect()) == expect
+
+
+def test_view_context_tells_when_views_happened(spark, small_dir):
+    got = users.view_context(spark, small_dir).collect()
+    assert len(got) == users.recent_views(spark, small_dir).count() > 0
+    parts = ["night"] * 5 + ["morning"] * 7 + ["afternoon"] * 5 + ["evening"] * 4 + ["night"] * 3
+    for r in got:
+        assert (r.hour, r.day_of_week, r.is_weekend, r.time_of_day) == (
+            r.ts.hour, r.ts.weekday(), r.ts.weekday() >= 5, parts[r.ts.hour])

@@ -6,11 +6,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from questrank.functions.text import normalize_tag
 from questrank.operators.item_vectors import rejected_vectors
 from questrank.sources import payloads as pl
 from questrank.sources.app_list import flatten_listing_pages, stored_ids
+from questrank.sources.documents import parse_documents
 
 T = dt.datetime(2024, 1, 1)
 PAYLOAD = "fetch_id long, appid long, fetched_at timestamp, body string"
@@ -76,3 +78,17 @@ def test_rejected_vectors(spark):
     rows = [(1, None), (2, [1.0]), (3, [0.0, 0.0]), (4, [1.0, float("nan")]), (5, [1.0, None]), (6, [1.0, 2.0])]
     got = rejected_vectors(spark.createDataFrame(rows, "appid long, vec array<float>"), 2).collect()
     assert {r.appid: r.reason for r in got} == {1: "null", 2: "dimension", 4: "nan", 5: "nan"}
+
+
+def test_document_fields_of_another_type_take_defaults(spark):
+    # Made-up documents with values of wrong types.
+    docs = [(1, {"viewed_games": [1, 2], "device_config": {"ram_gb": "16", "device_type": 3},
+                 "preferences": {"price_range": {"min": "5", "max": 20}, "preferred_playtime": 1}, "context": {"total_sessions": 4}}),
+            (2, {"viewed_games": {"appid": 1}, "device_config": {"ram_gb": 16, "has_dedicated_gpu": True}, "context": [1],
+                 "preferences": {"favorite_genres": ["RPG"], "price_range": {"min": 2.5}}})]
+    rows = spark.createDataFrame([(i, json.dumps(d)) for i, d in docs], "user_id long, doc string")
+    first, second = parse_documents(rows.withColumn("saved_at", F.current_timestamp())).orderBy("user_id").collect()
+    assert (len(first.viewed_games), first.ram_gb, first.device_type, first.min_price, first.max_price) == (2, 8, "pc", 0, 20)
+    assert (first.preferred_playtime, first.total_sessions, first.favorite_genres) == ("any", 4, [])
+    assert (len(second.viewed_games), second.ram_gb, second.has_dedicated_gpu, second.min_price) == (0, 16, True, 2.5)
+    assert (second.favorite_genres, second.total_sessions) == (["RPG"], 0)
