@@ -8,6 +8,8 @@ which needs per-list vector sums only, never the pairs themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,3 +149,18 @@ def compare_models(rows: DataFrame, order: list[str]) -> DataFrame:
             .withColumn("best_precision", F.col("model") == F.col("_bp"))
             .withColumn("best_rmse", F.col("model") == F.col("_br"))
             .orderBy("_pos").drop("_pos", "_bp", "_br"))
+
+
+def click_metrics(clicks: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
+    """Hit rate and mean reciprocal rank of each model's lists against real clicks.
+
+    ``clicks``: ``seed, appid, n`` with the number of clicks per pair; ``lists``:
+    per model ``seed, rank, appid``.  One row per model, with zeros if there are no clicks.
+    """
+    found = [ranked.join(clicks, ["seed", "appid"]).agg(F.sum("n").alias("hits"), F.sum(F.col("n") / F.col("rank")).alias("gain"))
+             .select(F.lit(model).alias("model"), "hits", "gain") for model, ranked in lists.items()]
+    total = clicks.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("clicks"))
+    return reduce(DataFrame.unionByName, found).crossJoin(total).select(
+        "model", "clicks", F.coalesce("hits", F.lit(0)).alias("hits"),
+        *[F.coalesce(F.try_divide(F.col(part).cast("double"), F.col("clicks")), F.lit(0.0)).alias(name)
+          for part, name in (("hits", "hit_rate"), ("gain", "mrr"))])

@@ -87,6 +87,11 @@ def search_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.search_items(eligible(spark, data_dir), queries)
 
 
+def search_items_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item search in which each saved text is a regular expression."""
+    return ranking.search_items_pattern(eligible(spark, data_dir), read_table(spark, data_dir, "search_patterns"))
+
+
 def item_details(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = read_table(spark, data_dir, "requests").where(F.col("seed").isNotNull()).select(
         F.col("seed").alias("appid"))

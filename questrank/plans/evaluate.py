@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from ..operators import evaluation as ev
 from ..operators import recommend as rc
 from ..operators import similarity as sim
+from ..operators.history import distinct_events
 from ..operators.ranking import recommend_popular
+from ..operators.util import global_rank, score_key
 from ..session import cut_lineage, scratch_path
-from .features import Features, request_seeds, tfidf_features
+from ..sources.tables import read_table
+from .features import Features, request_seeds, supplied_features, tfidf_features
 from .serving import in_context
 
 MODELS = ["content", "hybrid", "popularity"]
@@ -70,6 +73,24 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.catalog_coverage(in_context(spark, data_dir), f.catalog)
 
 
+def evaluate_on_clicks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Judge the models by the items that users really clicked next to a source item.
+
+    Each distinct source gets one list per model, and clicks are counted per
+    pair of source and clicked item before they meet the lists.
+    """
+    f = supplied_features(spark, data_dir)
+    items = f.catalog.select("appid")
+    clicked = distinct_events(read_table(spark, data_dir, "interactions").where("action = 'click' and source_appid <> appid"))
+    clicks = cut_lineage(clicked.groupBy(F.col("source_appid").alias("seed"), "appid").agg(F.count(F.lit(1)).alias("n"))
+                         .join(items, "appid", "left_semi").join(items.toDF("seed"), "seed", "left_semi"))
+    seeds = clicks.select(F.col("seed").alias("appid")).distinct()
+    popular = global_rank(f.catalog, [F.desc(score_key(F.col("quality_score"))), F.col("appid")], k)
+    lists = {"content": content_lists(f, seeds, k), "hybrid": hybrid_lists(f, seeds, k),
+             "popularity": seeds.toDF("seed").crossJoin(F.broadcast(popular.select("rank", "appid")))}
+    return ev.click_metrics(clicks, lists)
+
+
 def _ratio_of(catalog: DataFrame) -> DataFrame:
     return catalog.select("appid", ev.positive_ratio(F.col("positive_ratings"), F.col("negative_ratings"))
                           .alias("actual"))

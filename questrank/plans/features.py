@@ -21,11 +21,11 @@ from .common import built_once, eligible
 
 @dataclass
 class Features:
-    """The eligible catalog and its TF-IDF vectors, materialised once per job."""
+    """Catalog items and their unit vectors, materialised once per job; TF-IDF vectors come with their vocabulary."""
 
     catalog: DataFrame
     vectors: DataFrame
-    vocabulary: DataFrame
+    vocabulary: DataFrame | None = None
 
 
 def tfidf_features(spark: SparkSession, data_dir: str, size: int = 100) -> Features:
@@ -123,6 +123,14 @@ def use_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_item_vectors(spark, data_dir)[0]
 
 
+def supplied_features(spark: SparkSession, data_dir: str) -> Features:
+    """The eligible items that have a usable supplied vector, with those vectors."""
+    catalog = cut_lineage(eligible(spark, data_dir))
+    accepted, _ = iv.use_item_vectors(read_table(spark, data_dir, "item_vectors"), catalog)
+    vectors = cut_lineage(accepted)
+    return Features(cut_lineage(catalog.join(vectors.select("appid"), "appid", "left_semi")), vectors)
+
+
 def rejected_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied item vectors that can't be used, each with the reason."""
     return iv.rejected_vectors(read_table(spark, data_dir, "item_vectors"))

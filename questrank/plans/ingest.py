@@ -110,3 +110,21 @@ def export_catalog_csv(spark: SparkSession, data_dir: str, out_path: str | None
     out = out_path or scratch_path(spark, "catalog-csv")
     cf.write_catalog_csv(tables, out, "overwrite")
     return cf.read_catalog_csv(spark, out, "items").select("appid", "name", "genres", "categories", "price", "owners")
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str, stored_path: str | None = None,
+                    out_path: str | None = None) -> DataFrame:
+    """Bring the six flat tables up to date with the newest payloads and say per item what changed.
+
+    Reads the tables at ``stored_path`` (without one, those of a first ingestion)
+    and writes their next version to ``out_path``, a new folder, so that
+    readers of the earlier version aren't disturbed.
+    """
+    if stored_path is None:
+        stored_path = scratch_path(spark, "flat-tables")
+        ingest_catalog_batch(spark, data_dir, stored_path)
+    stored = {name: spark.read.parquet(os.path.join(stored_path, name)) for name in cf.TABLE_SCHEMAS}
+    out = out_path or scratch_path(spark, "flat-tables")
+    for name, table in cf.refreshed_tables(stored, *payloads(spark, data_dir), read_table(spark, data_dir, "tag_vocabulary")).items():
+        table.write.parquet(os.path.join(out, name))
+    return cf.with_changes(spark.read.parquet(os.path.join(out, "items")), stored["items"])

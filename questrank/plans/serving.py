@@ -10,9 +10,10 @@ from ..operators import devices as dv
 from ..operators import history as h
 from ..operators.util import score_key, top_n
 from ..functions.context import event_context
+from ..functions.rules import DEVICE_DEFAULTS
 from ..session import cut_lineage
 from ..sources.tables import read_table
-from .features import Features, tfidf_features
+from .features import Features, supplied_features, tfidf_features
 from .profiles import stored_profiles
 
 
@@ -113,18 +114,15 @@ def recommend_personalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.withColumnRenamed("request_id", "user_id")
 
 
-def recommend_from_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Context re-ranked recommendations for every eligible user, from selections or oldest views.
+def _users_with_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Eligible users as requests (``user_id, selected, device, favs``), all recent views and all selections.
 
-    Seeds are the user's current selections, else the five oldest of their
-    recent views; the device is the user's current device.  Viewed and
-    selected items are removed after the cut, each favourite genre found in
-    an item multiplies its score by 1.1, and the list is ranked again.
+    ``selected`` is the user's selection list, else the five oldest of their
+    recent views; ``device`` is null for users without one.
     """
-    f = tfidf_features(spark, data_dir)
     ev = read_table(spark, data_dir, "interactions")
-    views = h.recent_views(ev)
-    sel = h.selected_items(ev)
+    views = cut_lineage(h.recent_views(ev).select("user_id", "appid", "rank"))
+    sel = cut_lineage(h.selected_items(ev))
     elig = h.personalization_eligible(ev, views, sel).select("user_id")
     sel_list = sel.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("pos", "appid"))).alias("s")).select(
         "user_id", F.col("s.appid").alias("sel"))
@@ -138,18 +136,64 @@ def recommend_from_history(spark: SparkSession, data_dir: str, n: int = 10) -> D
     favs = h.favorite_genres(ev).groupBy("user_id").agg(F.collect_list("genre").alias("favs"))
     users = (elig.join(sel_list, "user_id", "left").join(old_list, "user_id", "left")
              .join(devices, "user_id", "left").join(favs, "user_id", "left"))
-    req = cut_lineage(users.select(
-        F.col("user_id").alias("request_id"), "user_id", F.lit(None).cast("bigint").alias("seed"),
-        F.when(F.size("sel") > 0, F.col("sel")).otherwise(F.col("old")).alias("selected"), "device",
-        F.lit(None).cast("string").alias("time_of_day"), F.lit(None).cast("string").alias("location"),
-        F.lit(None).cast("string").alias("weather"), F.lit(None).cast("string").alias("mood"),
-        F.lit(None).cast("map<string,double>").alias("weights"), "favs"))
-    cands = cut_lineage(rc.route_candidates(req, f.vectors, f.catalog, n))
-    top = rc.recommend_in_context(cands, req, f.catalog, n)
-    seen = views.select("user_id", "appid").unionByName(sel.select("user_id", "appid")).distinct()
-    kept = top.withColumnRenamed("request_id", "user_id").join(seen, ["user_id", "appid"], "left_anti")
+    selected = F.when(F.size("sel") > 0, F.col("sel")).otherwise(F.col("old"))
+    return cut_lineage(users.select("user_id", selected.alias("selected"), "device", "favs")), views, sel
+
+
+def _as_requests(users: DataFrame, *request_id: str) -> DataFrame:
+    """Users as context requests that leave open what ``users`` doesn't say."""
+    open_fields = {"seed": "bigint", "time_of_day": "string", "location": "string", "weather": "string", "mood": "string",
+                   "weights": "map<string,double>"}
+    given = {"request_id": F.struct(*request_id) if len(request_id) > 1 else F.col(*request_id)}
+    return users.withColumns(given | {name: F.lit(None).cast(kind) for name, kind in open_fields.items()
+                                      if name not in users.columns})
+
+
+def _by_taste(lists: DataFrame, seen: DataFrame, favs: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Drop what the user has seen, raise the score by a tenth for each favourite genre, and rank again."""
     g = F.lower(F.col("genres"))
     matches = F.coalesce(F.size(F.filter("favs", lambda x: F.instr(g, F.lower(x)) > 0)), F.lit(0))
-    boosted = kept.join(favs, "user_id", "left").withColumn("score", F.col("score") * F.pow(F.lit(1.1), matches))
-    ranked = top_n(boosted.drop("rank"), ["user_id"], [F.desc(score_key(F.col("score"))), F.col("appid")], n)
-    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "appid", "score")
+    kept = lists.drop("rank").join(seen, ["user_id", "appid"], "left_anti").join(favs, "user_id", "left")
+    boosted = kept.withColumn("score", F.col("score") * F.pow(F.lit(1.1), matches))
+    ranked = top_n(boosted, keys, [F.desc(score_key(F.col("score"))), F.col("appid")], n)
+    return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), "appid", "score")
+
+
+def recommend_from_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Context re-ranked recommendations for every eligible user, from selections or oldest views.
+
+    Viewed and selected items are removed after the cut, each favourite genre
+    found in an item multiplies its score by 1.1, and the list is ranked again.
+    """
+    f = tfidf_features(spark, data_dir)
+    users, views, sel = _users_with_history(spark, data_dir)
+    req = _as_requests(users, "user_id")
+    cands = cut_lineage(rc.route_candidates(req, f.vectors, f.catalog, n))
+    top = rc.recommend_in_context(cands, req, f.catalog, n).withColumnRenamed("request_id", "user_id")
+    seen = views.select("user_id", "appid").unionByName(sel.select("user_id", "appid")).distinct()
+    return _by_taste(top, seen, users.select("user_id", "favs"), ["user_id"], n)
+
+
+# What users who never named a device are taken to have.
+UNKNOWN_DEVICE = {"ram_gb": 8, "storage_gb": 256, "has_dedicated_gpu": False}
+
+
+def recommend_by_daypart(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """A list for each part of the day for every eligible user, ready to serve at any hour.
+
+    Candidates don't depend on the hour, so they are found once per user.
+    Items among the user's recent views are dropped after the cut.
+    """
+    f = supplied_features(spark, data_dir)
+    users, views, _ = _users_with_history(spark, data_dir)
+    unknown = F.struct(*[F.lit(value).alias(name) for name, value in (DEVICE_DEFAULTS | UNKNOWN_DEVICE).items()
+                         if name in dv.DEVICE_FIELDS])
+    fields = [F.coalesce(F.col("device")[name], unknown[name]).alias(name) for name in dv.DEVICE_FIELDS]
+    users = users.withColumn("device", F.struct(*fields))
+    dayparts = F.explode(F.array(*[F.lit(part) for part in ("morning", "afternoon", "evening", "night")]))
+    cands = cut_lineage(rc.route_candidates(_as_requests(users, "user_id"), f.vectors, f.catalog, n))
+    hourly = cands.withColumn("time_of_day", dayparts).withColumn(
+        "request_id", F.struct(F.col("request_id").alias("user_id"), "time_of_day")).drop("time_of_day")
+    req = _as_requests(users.withColumn("time_of_day", dayparts), "user_id", "time_of_day")
+    top = rc.recommend_in_context(hourly, req, f.catalog, n).select("request_id.*", "appid", "score", "genres", "rank")
+    return _by_taste(top, views.select("user_id", "appid"), users.select("user_id", "favs"), ["user_id", "time_of_day"], n)

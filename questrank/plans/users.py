@@ -9,7 +9,9 @@ from ..functions.context import context_weights as weights
 from ..functions.context import event_context
 from ..operators import devices as dv
 from ..operators import history as h
+from ..operators.also_liked import recommend_also_liked as also_liked
 from ..operators.devices import genre_requirements as _genre_requirements
+from ..operators.history_moments import state_at
 from ..sources.tables import read_table
 from .common import eligible
 
@@ -100,6 +102,22 @@ def compatible_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return dv.compatible_items(devices, eligible(spark, data_dir))
 
 
+def compatibility_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item a user has selected, whether their device can run it and what is missing."""
+    devices = dv.current_device(read_table(spark, data_dir, "devices"))
+    return dv.compatibility_reasons(selected_items(spark, data_dir), devices, eligible(spark, data_dir))
+
+
+def recommend_also_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, the ten items most liked by the same users."""
+    return also_liked(latest_ratings(spark, data_dir), eligible(spark, data_dir))
+
+
+def user_state_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each request's user had viewed, selected and favoured at that moment."""
+    return state_at(read_table(spark, data_dir, "requests"), _interactions(spark, data_dir))
+
+
 def context_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     w = weights(F.col("weights"))
     return read_table(spark, data_dir, "requests").select("request_id", w.alias("w")).select("request_id", "w.*")

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from . import payloads as pl
 from .app_list import flatten_listing_pages, parse_app_list
 
@@ -60,6 +61,41 @@ def read_catalog_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).options(**CSV_OPTIONS).csv(os.path.join(path, table))
 
 
+def import_catalog_csv(spark: SparkSession, path: str, schema: str = TABLE_SCHEMAS["items"]) -> DataFrame:
+    """Read CSV files from outside, which may hold lines with too many or too few fields.
+
+    A line with more fields than ``schema`` is left out; a shorter one is kept
+    with nulls for the rest.  Empty fields are null.  A missing path is an error.
+    """
+    reader = spark.read.schema(f"{schema}, raw_line string").options(**CSV_OPTIONS, columnNameOfCorruptRecord="raw_line")
+    rows = reader.csv(path)
+    # Spark hands over the raw text of lines whose number of fields differs; commas outside quotes tell how many.
+    commas = F.regexp_replace(F.regexp_replace("raw_line", '"[^"]*+"', ""), "[^,]++", "")
+    kept = rows.where(F.col("raw_line").isNull() | (F.length(commas) < len(rows.columns) - 1))
+    return kept.select(*[F.nullif(F.col(name), F.lit("")).alias(name) if kind == "string" else F.col(name)
+                         for name, kind in rows.dtypes if name != "raw_line"])
+
+
+def refreshed_tables(stored: dict[str, DataFrame], store: DataFrame, stats: DataFrame,
+                     vocabulary: DataFrame) -> dict[str, DataFrame]:
+    """The stored tables with every item's values from its latest usable payloads.
+
+    No item is added; one without usable payloads keeps its stored rows.
+    """
+    pairs = cut_lineage(pl.pair_latest(store, stats).join(stored["items"].select("appid"), "appid", "left_semi"))
+    fresh = flat_tables(pairs, vocabulary.select("tag").distinct())
+    return {name: fresh[name].unionByName(old.join(pairs.select(F.col("appid").alias(old.columns[0])), old.columns[0], "left_anti"))
+            for name, old in stored.items()}
+
+
+def with_changes(new: DataFrame, old: DataFrame, key: str = "appid") -> DataFrame:
+    """The rows of ``new`` with ``changed``: the names of the columns whose value differs from ``old``."""
+    names = [name for name in new.columns if name != key]
+    before = old.select(key, F.struct(*names).alias("before"))
+    differs = [F.when(~F.col(name).eqNullSafe(F.col("before")[name]), F.lit(name)) for name in names]
+    return new.join(before, key).select(*new.columns, F.array_compact(F.array(*differs)).alias("changed"))
+
+
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     """A landed payload table read with its declared schema."""
     return spark.read.schema(PAYLOAD_SCHEMA).parquet(path)

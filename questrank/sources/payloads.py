@@ -10,6 +10,8 @@ which combines map-side so a much re-fetched item never piles up in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +65,9 @@ def usable_stats(stats_payloads: DataFrame) -> DataFrame:
     )
 
 
-def _earliest(df: DataFrame, payload: str, prefix: str) -> DataFrame:
-    """Per appid the row with the smallest (fetched_at, fetch_id); aggregates map-side."""
-    best = F.min(F.struct("fetched_at", "fetch_id", payload)).alias("b")
+def _fetched(df: DataFrame, payload: str, prefix: str, choose: Callable[[Column], Column] = F.min) -> DataFrame:
+    """Per appid the row with the smallest (or, by ``F.max``, largest) (fetched_at, fetch_id); aggregates map-side."""
+    best = choose(F.struct("fetched_at", "fetch_id", payload)).alias("b")
     return df.groupBy("appid").agg(best).select(
         "appid",
         F.col("b.fetch_id").alias(f"{prefix}_fetch_id"),
@@ -86,9 +88,13 @@ def unwrap_payloads(store_payloads: DataFrame, stats_payloads: DataFrame) -> Dat
 
 def pair_earliest(store_rows: DataFrame, stats_rows: DataFrame) -> DataFrame:
     """Join the earliest usable store row and the earliest usable statistics row of each item."""
-    store = _earliest(store_rows, "data", "store")
-    stats = _earliest(stats_rows, "stats", "stats")
-    return store.join(stats, "appid", "inner")
+    return _fetched(store_rows, "data", "store").join(_fetched(stats_rows, "stats", "stats"), "appid")
+
+
+def pair_latest(store_payloads: DataFrame, stats_payloads: DataFrame) -> DataFrame:
+    """Pair each item's latest usable store data with its latest usable statistics."""
+    store = _fetched(usable_store(store_payloads), "data", "store", F.max)
+    return store.join(_fetched(usable_stats(stats_payloads), "stats", "stats", F.max), "appid")
 
 
 def parsed_payloads(pairs: DataFrame) -> DataFrame:
