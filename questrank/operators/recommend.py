@@ -9,7 +9,7 @@ Requests are rows, so one job serves every request:
 * Context re-ranking is one projection over (request, candidate) rows
   followed by a grouped top-n with a per-task group limit.
 * The preference scorer pairs each request with the catalog items its price
-  and playtime filter keeps.  The min-max bounds of quality depend only on
+  and playtime filter keeps, block by block.  The min-max bounds of quality depend only on
   the filter, so they are computed once per distinct filter, not per request.
 """
 
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from ..functions import context as C
 from ..functions import rules as R
-from ..session import cut_lineage, spread
+from ..session import cut_lineage
 from .devices import compatibility_score, item_hardware, with_device_defaults
 from .ranking import recommend_popular
 from .similarity import hybrid_top_k
-from .util import score_key, top_n
+from .util import join_in_blocks, score_key, top_n
 
 
 def seed_lists(seeds: DataFrame, vectors: DataFrame, catalog: DataFrame, k: int,
@@ -178,9 +178,10 @@ def _keeps(price: Column, playtime: Column) -> Column:
 
 def filter_by_preferences(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """``request_id, appid`` of every eligible item inside each request's price and playtime filter."""
-    req = spread(preference_key(requests).select("request_id", "lo", "hi", "pt"), "request_id")
+    req = preference_key(requests).select("request_id", "lo", "hi", "pt")
     items = catalog.select("appid", "price", "average_playtime")
-    return req.join(items, _keeps(F.col("price"), F.col("average_playtime"))).select("request_id", "appid")
+    kept = join_in_blocks(req, items, "request_id", "appid", _keeps(F.col("price"), F.col("average_playtime")))
+    return kept.select("request_id", "appid")
 
 
 def recommend_by_preferences(requests: DataFrame, vectors: DataFrame, catalog: DataFrame, n: int = 10,
@@ -197,20 +198,18 @@ def recommend_by_preferences(requests: DataFrame, vectors: DataFrame, catalog: D
     item_cols = catalog.select("appid", "price", "average_playtime", "quality_score", "genres",
                                F.lower(F.coalesce("genres", F.lit(""))).alias("genres_lc"))
     keys = req.select("lo", "hi", "pt").distinct()
-    bounds = keys.join(item_cols, _keeps(F.col("price"), F.col("average_playtime"))).groupBy(
+    filters = keys.withColumn("key", F.struct("lo", "hi", "pt"))
+    values = item_cols.select("appid", "price", "average_playtime", "quality_score")
+    bounds = join_in_blocks(filters, values, "key", "appid", _keeps(F.col("price"), F.col("average_playtime"))).groupBy(
         "lo", "hi", "pt").agg(F.min("quality_score").alias("qmin"), F.max("quality_score").alias("qmax"))
     # Each seed's non-zero cells as (index, value): the per-pair cosine then touches only
     # those cells of the item vector (TF-IDF vectors are sparse) and allocates nothing.
     nonzero = F.filter(F.transform("vec", lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda c: c["x"] != 0)
     seed_vec = vectors.select(F.col("appid").alias("seed"), nonzero.alias("seed_nz"))
     favs_lc = F.transform(F.filter("favorite_genres", lambda x: x.isNotNull()), lambda x: F.lower(x))
-    # Requests are hash-partitioned by id before pairing: the pairs are generated in
-    # parallel and the per-request top-n below needs no further shuffle.
-    req = (req.withColumn("favs_lc", favs_lc).join(bounds, ["lo", "hi", "pt"])
-           .join(seed_vec, "seed", "left"))
-    req = spread(req, "request_id")
+    req = cut_lineage(req.withColumn("favs_lc", favs_lc).join(bounds, ["lo", "hi", "pt"]).join(seed_vec, "seed", "left"))
     items = cut_lineage(item_cols.join(vectors, "appid", "left"))
-    pairs = req.join(items, _keeps(F.col("price"), F.col("average_playtime")))
+    pairs = join_in_blocks(req, items, "request_id", "appid", _keeps(F.col("price"), F.col("average_playtime")))
     favs = F.coalesce(F.size(F.filter("favs_lc", lambda x: F.instr(F.col("genres_lc"), x) > 0)), F.lit(0))
     sim = F.when(F.col("seed_nz").isNotNull() & F.col("vec").isNotNull(),
                  F.aggregate("seed_nz", F.lit(0.0), lambda acc, c: acc + c["x"] * F.element_at("vec", c["i"] + 1)))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import spread
+
 
 def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int | None,
           rank_col: str = "rank") -> DataFrame:
@@ -19,6 +23,27 @@ def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int | None,
     return ranked if n is None else ranked.where(F.col(rank_col) <= n)
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, left_id: str, right_id: str, condition: Column,
+                   block_rows: int = 4_000) -> DataFrame:
+    """Join on a condition without equal keys, such as a price range.
+
+    Both sides are dealt into blocks by the hash of their id, and each pair of
+    blocks is a join key of its own.  Tasks thus stay bounded and even however
+    the tables grow, and no side has to fit into memory.
+    """
+    # Many pairs of blocks for each core, so that hashing them to partitions comes out even.
+    least = math.ceil(math.sqrt(16 * left.sparkSession.sparkContext.defaultParallelism))
+    blocks = {"lb": max(least, math.ceil(left.count() / block_rows)), "rb": max(least, math.ceil(right.count() / block_rows))}
+
+    def dealt(rows: DataFrame, own: str, row_id: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(row_id), F.lit(blocks[own]))
+        copies = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)).cast("array<bigint>"))
+        return spread(rows.withColumn(own, block).withColumn(other, copies), "lb", "rb")
+
+    pairs = dealt(left, "lb", left_id, "rb").join(dealt(right, "rb", right_id, "lb"), ["lb", "rb"])
+    return pairs.where(condition).drop("lb", "rb")
+
+
 def score_key(col: Column, decimals: int = 9) -> Column:
     """Sort key for floating scores: rounded so that summation order cannot break ties."""
     return F.round(col, decimals)

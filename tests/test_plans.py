@@ -42,3 +42,9 @@ def test_history_scan_reads_only_needed_columns(spark, tiny):
 def test_session_scan_pushes_the_open_session_filter(spark, tiny):
     plan = _plan(users.session_stats(spark, tiny))
     assert "isnotnull(ended_at" in plan.replace(" ", "")
+
+
+@pytest.mark.parametrize("job", [serving.filter_by_preferences, serving.recommend_by_preferences])
+def test_requests_meet_items_by_block(spark, tiny, job):
+    plan = _plan(job(spark, tiny))
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
