@@ -3,7 +3,9 @@
 Items are cut into passages, weighted by TF-IDF with counts from the whole
 corpus, and a randomised singular value decomposition maps them to a small
 latent space.  Windows of every document are mapped to the same space and
-compared with all passages by cosine.  A candidate counts as a leak if the
+compared by cosine with the passages of about their length.  Where a document
+has the first terms of a passage word for word, it is a candidate whatever
+its cosine, so no verbatim copy is missed.  A candidate counts as a leak if the
 longest common subsequence covers most of the passage; a loosely worded one
 must also hold the item's answer, its last sentence.
 """
@@ -24,11 +26,13 @@ from ..sources.tables import read_table
 from .tables import stored
 from .words import WordCoder, text_slices
 
-HALF = 16  # terms in half a window; windows overlap by half
+HALF = 16  # terms in the stretches in which documents' terms are counted
 PASSAGE = 48
 COMMON_SHARE = 0.1  # words in more than this part of the items tell nothing
-DIMENSIONS = 128
-BLOCK_ITEMS = 5_000
+OPENING = 8  # terms at a passage's start that make a candidate if they follow each other
+DIMENSIONS = 128  # at least; large blocks have one for every four passages
+BLOCK_ITEMS = 2_000
+SLICE_TERMS = 50_000  # documents are searched in slices of about so many terms
 WORD = re.compile(r"\w+")
 
 
@@ -108,13 +112,69 @@ def latent_axes(spark: SparkSession, passages: list[Passage], weights: np.ndarra
     return np.linalg.svd(np.linalg.solve(root, spanned.T).T, full_matrices=False)[0][:, :width]
 
 
-def _half_windows(terms: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _half_windows(ends: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts of all half windows of the texts that end at ``ends``, and the text of each."""
     lengths = np.diff(ends, prepend=0)
-    halves = -(-lengths // HALF)
+    halves = -(-lengths // half)
     text = np.repeat(np.arange(len(ends)), halves)
     within = np.arange(len(text)) - np.repeat(np.cumsum(halves) - halves, halves)
-    return (ends - lengths)[text] + within * HALF, text
+    return (ends - lengths)[text] + within * half, text
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
+
+
+def _runs(terms: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` terms from each position on."""
+    runs = np.zeros(max(0, len(terms) - length + 1), np.uint64)
+    for i in range(length):
+        runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + terms[i:i + len(runs)].astype(np.uint64)
+    return runs
+
+
+class PassageIndex:
+    """Finds stretches of documents that may hold one of ``passages``."""
+
+    def __init__(self, passages: list[Passage], axes: np.ndarray):
+        self.passages, self.axes = passages, axes.astype(np.float32)
+        self.targets = _unit(np.array([axes[p.terms].sum(axis=0) for p in passages])).astype(np.float32)
+        sizes = np.array([len(p.terms) for p in passages])
+        halves = 1 << np.maximum(0, np.round(np.log2(sizes / 2))).astype(int)
+        self.by_half = {int(h): np.flatnonzero(halves == h) for h in np.unique(halves)}
+        self.by_opening = {}
+        for length in np.unique(np.minimum(sizes, OPENING)).tolist():
+            at = np.flatnonzero(np.minimum(sizes, OPENING) == length)
+            runs = np.concatenate([_runs(passages[p].terms[:length], length) for p in at])
+            order = np.argsort(runs, kind="stable")
+            self.by_opening[length] = runs[order], at[order]
+
+    def candidates(self, flat: np.ndarray, ends: np.ndarray, least_cosine: float) -> Iterator[tuple[int, int, int, int, float]]:
+        """Text, start, end, passage and cosine of every candidate in the texts that end at ``ends``."""
+        for length, (runs, passages) in self.by_opening.items():
+            found = _runs(flat, length)
+            first, last = np.searchsorted(runs, found), np.searchsorted(runs, found, "right")
+            for start in np.flatnonzero(last > first).tolist():
+                text = int(np.searchsorted(ends, start, "right"))
+                for p in passages[first[start]:last[start]].tolist():
+                    end = start + len(self.passages[p].terms)
+                    if start + length <= ends[text]:
+                        own = _unit(self.axes[flat[start:min(end, ends[text])]].sum(axis=0))
+                        yield text, start, end, p, float(own @ self.targets[p])
+        least = min(self.by_half)
+        starts, text = _half_windows(ends, least)
+        sizes = np.diff(np.append(starts, len(flat)))
+        fine, fine_ends = self.axes[flat[starts]], np.cumsum(np.bincount(text, minlength=len(ends)))
+        for i in range(1, least):  # much faster than reduceat over all terms
+            longer = np.flatnonzero(sizes > i)
+            fine[longer] += self.axes[flat[starts[longer] + i]]
+        for half, passages in self.by_half.items():
+            starts, text = _half_windows(ends, half)
+            part = np.add.reduceat(fine, _half_windows(fine_ends, half // least)[0], axis=0) if half > least else fine
+            follows = np.append(text[1:] == text[:-1], False)
+            cosine = _unit(part + follows[:, None] * np.roll(part, -1, axis=0)) @ self.targets[passages].T
+            for w, p in np.argwhere(cosine >= least_cosine).tolist():
+                yield int(text[w]), int(starts[w]), int(starts[w]) + 2 * half, int(passages[p]), float(cosine[w, p])
 
 
 def find_leaks(docs: DataFrame, items: list[tuple[int, str]], least_cosine: float = 0.55, loose: float = 0.6,
@@ -146,7 +206,7 @@ def find_leaks(docs: DataFrame, items: list[tuple[int, str]], least_cosine: floa
         total = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             flat, ends = batch["terms"].flatten().to_numpy(), np.cumsum(batch["terms"].value_lengths().to_numpy())
-            starts, _ = _half_windows(flat, ends)
+            starts, _ = _half_windows(ends, HALF)
             half = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(flat))))
             total[:-1] += np.bincount(np.unique(half * len(terms) + flat) % len(terms), minlength=len(terms))
             total[-1] += len(starts)
@@ -157,35 +217,31 @@ def find_leaks(docs: DataFrame, items: list[tuple[int, str]], least_cosine: floa
     for row in found.mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toLocalIterator():
         counts[row["term"]] = row["n"]
     weights = np.log((counts[-1] + 2) / (counts[:-1] + 1))
-    axes = latent_axes(spark, passages, weights, dimensions) * weights[:, None]
-    targets = np.array([axes[p.terms].sum(axis=0) for p in passages])
-    targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-12)
-    model = spark.sparkContext.broadcast((axes.astype(np.float32), targets.T.astype(np.float32), passages))
+    axes = latent_axes(spark, passages, weights, max(dimensions, len(passages) // 4)) * weights[:, None]
+    model = spark.sparkContext.broadcast(PassageIndex(passages, axes))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        axes, targets, passages = model.value
+        index = model.value
+        present = np.zeros(len(index.axes), bool)
         for whole in batches:
-            for start in range(0, whole.num_rows, 200):
-                batch = whole.slice(start, 200)
+            done = np.cumsum(whole["terms"].value_lengths().to_numpy()) // SLICE_TERMS
+            cuts = [0, *(np.flatnonzero(np.diff(done)) + 1).tolist(), whole.num_rows]
+            for batch in (whole.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a):
                 flat, ends = batch["terms"].flatten().to_numpy(), np.cumsum(batch["terms"].value_lengths().to_numpy())
-                starts, text = _half_windows(flat, ends)
-                half = np.add.reduceat(axes[flat], starts, axis=0)
-                follows = np.append(text[1:] == text[:-1], False)
-                window = half + follows[:, None] * np.roll(half, -1, axis=0)
-                window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-12)
-                cosine = window @ targets
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for w, p in np.argwhere(cosine >= least_cosine):
-                    passage, doc = passages[p], text[w]
+                for doc, start, end, p, cosine in index.candidates(flat, ends, least_cosine):
+                    passage = index.passages[p]
                     first = ends[doc - 1] if doc else 0
                     reach = max(len(passage.terms), len(passage.answer))
-                    near = flat[max(first, starts[w] - reach):min(ends[doc], starts[w] + 2 * HALF + reach)]
-                    overlap = coverage(passage.terms, near)
-                    if overlap < loose:
+                    near = flat[max(first, start - reach):min(ends[doc], end + reach)]
+                    present[near] = True
+                    possible = np.count_nonzero(present[passage.terms])
+                    present[near] = False
+                    if possible < loose * len(passage.terms) or (overlap := coverage(passage.terms, near)) < loose:
                         continue
                     answer = coverage(passage.answer, near)
                     if overlap >= close or answer >= loose:
-                        key, score = (int(doc), passage.item_id), (overlap, answer, float(cosine[w, p]))
+                        key, score = (doc, passage.item_id), (overlap, answer, cosine)
                         best[key] = max(best.get(key, score), score)
                 if best:
                     ids = batch["doc_id"].to_pylist()

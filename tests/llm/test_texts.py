@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from math import log
@@ -136,6 +137,17 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert contaminated(docs.limit(0), items).count() == 0 and contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_inside_long_texts(spark):
+    # Many items share few words, and the text around a copy is made of the words of other items.
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(400)]
+    items = [(i, " ".join(rng.choices(words, k=rng.choice([1, 2, 5, 9, 14, 50, 130])))) for i in range(300)]
+    docs = [(i, " ".join([*rng.choices(words, k=60), text, *rng.choices(words, k=60)])) for i, text in items]
+    docs, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()}
+    assert {(i, i) for i, _ in items} <= found
+
+
 def test_toxicity_on_held_out_documents(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity_scores(docs, labels)
