@@ -13,7 +13,6 @@ must also hold the item's answer, its last sentence.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ from .words import WordCoder, text_slices
 
 HALF = 16  # terms in the stretches in which documents' terms are counted
 PASSAGE = 48
-COMMON_SHARE = 0.1  # words in more than this part of the items tell nothing
 OPENING = 8  # terms at a passage's start that make a candidate if they follow each other
 DIMENSIONS = 128  # at least; large blocks have one for every four passages
 BLOCK_ITEMS = 2_000
@@ -46,16 +44,14 @@ class Passage:
 
 
 def read_passages(items: list[tuple[int, str]]) -> tuple[dict[str, int], list[Passage]]:
-    """The terms of ``items`` (item_id, text) and their passages; items without a telling word have none."""
+    """All words of ``items`` (item_id, text) as terms, and the items' passages; items without a word have none."""
     words = [WORD.findall(text.lower()) for _, text in items]
-    spread = Counter(w for ws in words for w in set(ws))
-    telling = sorted(w for w, n in spread.items() if n <= max(3, COMMON_SHARE * len(items)))
-    terms = {w: i for i, w in enumerate(telling)}
+    terms = {w: i for i, w in enumerate(sorted({w for ws in words for w in ws}))}
     passages = []
     for (item_id, text), ws in zip(items, words, strict=True):
-        known = np.array([terms[w] for w in ws if w in terms], np.int64)
+        known = np.array([terms[w] for w in ws], np.int64)
         sentences = [s for s in re.split(r"[.!?\n]+", text.lower()) if WORD.search(s)]
-        answer = np.array([terms[w] for w in WORD.findall(sentences[-1]) if w in terms], np.int64) if sentences else known
+        answer = np.array([terms[w] for w in WORD.findall(sentences[-1])], np.int64) if sentences else known
         parts = max(1, round(len(known) / PASSAGE))
         passages += [Passage(item_id, p, answer) for p in np.array_split(known, parts) if len(p)]
     return terms, passages
@@ -255,26 +251,29 @@ def find_leaks(docs: DataFrame, items: list[tuple[int, str]], least_cosine: floa
 def contaminated(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     """All leaks of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text, ...), one row for each document and item.
 
-    The benchmark is searched in blocks of ``BLOCK_ITEMS`` items, each against
-    all documents, so its size doesn't matter to a task's memory.  Null and
+    Every distinct text is searched once and reported for all items that have
+    it.  The texts are searched in blocks of ``BLOCK_ITEMS``, each against all
+    documents, so their number doesn't matter to a task's memory.  Null and
     empty texts on either side match nothing; repeated items and rows are
     reported once.  Empty tables give an empty result.
     """
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
+    texts = stored(items.select("text").distinct().withColumn("text_id", F.monotonically_increasing_id()), "item-texts")
     leaks, block = None, []
 
     def searched(block: list) -> DataFrame:
         new = find_leaks(docs, block, **limits)
         return new if leaks is None else leaks.unionByName(new)
 
-    for row in items.orderBy("item_id").toLocalIterator():
-        block.append((row["item_id"], row["text"]))
+    for row in texts.orderBy("text").toLocalIterator():
+        block.append((row["text_id"], row["text"]))
         if len(block) == BLOCK_ITEMS:
             leaks, block = searched(block), []
     if block or leaks is None:
         leaks = searched(block)
-    return leaks.groupBy("doc_id", "item_id").agg(
-        *(F.max(c).alias(c) for c in ("cosine", "overlap", "answer")))
+    named = items.join(texts, "text").select("text_id", F.col("item_id").alias("named"))
+    return (leaks.join(named, leaks["item_id"] == named["text_id"]).groupBy("doc_id", F.col("named").alias("item_id"))
+            .agg(*(F.max(c).alias(c) for c in ("cosine", "overlap", "answer"))))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from questrank.llm import token_files
+from questrank.llm import decontamination, token_files
 from questrank.llm.chat_format import (END, SAYS, TURN, default_tokenizer, escape, format_chats, formatted_chats,
                                        learned_texts, load_tokenizer, mask_tokens, parse, render, unescape)
 from questrank.llm.decontamination import common_length, contaminated
@@ -148,6 +148,19 @@ def test_short_benchmark_items_are_found_inside_long_texts(spark):
     assert {(i, i) for i, _ in items} <= found
 
 
+def test_repeated_benchmark_items_and_frequent_words_are_found(spark, monkeypatch):
+    copied = "seven sleepy gardeners boiled the quick copper kettle"
+    items = [(i, copied) for i in range(20)] + [(20 + i, f"which of the two is it then topic{i}") for i in range(39)] + [(59, "is it the two of which then")]
+    filler = " ".join(f"word{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, f"{filler} {copied} {filler}"), (2, f"{filler} {items[-1][1]} {filler}"), (3, filler)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for block in (2_000, 25):
+        monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block)
+        found = {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()}
+        assert {(1, i) for i in range(20)} | {(2, 59)} <= found and not any(d == 3 or d == 1 and i >= 20 for d, i in found)
+
+
 def test_toxicity_on_held_out_documents(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity_scores(docs, labels)
