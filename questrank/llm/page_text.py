@@ -33,6 +33,7 @@ NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment c
             "menu nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing "
             "sidebar social sponsor sponsored subscribe tags teaser toolbar widget".split())
 ARTICLE = {"article", "main"}
+WHOLE = {"html", "head", "body", "main"}
 
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(SILENT)})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
@@ -53,16 +54,30 @@ class Block:
     label: bool
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE or tag == "header" and not in_article:
-        return True
+@dataclass
+class Element:
+    """An open element; ``named`` says that a class, id or role names it as furniture."""
+
+    tag: str
+    parent: Element | None
+    furniture: bool
+    named: bool
+    article: bool
+    label: bool
+    wraps: bool = False  # holds the page's main element or first article
+
+
+def _has_furniture_name(attributes: str) -> bool:
     return any(not NAMES.isdisjoint(WORDS.findall("".join(m).lower())) for m in NAMED.findall(attributes))
 
 
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, white space collapsed and character references decoded."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool, bool]] = []  # tag, and whether it is furniture, article, labelled
+    open_tags: list[Element] = []
+    elements: list[Element] = []
+    places: list[Element | None] = []  # the element around each block
+    articles = mains = 0
     count: Counter[str] = Counter()
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -71,8 +86,9 @@ def read_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            inside = open_tags[-1][1:] if open_tags else (False, False, False)
-            blocks.append(Block(text, len(text.split()), linked, *inside))
+            inside = open_tags[-1] if open_tags else None
+            places.append(inside)
+            blocks.append(Block(text, len(text.split()), linked, False, *((inside.article, inside.label) if inside else (False, False))))
         pieces.clear()
         linked = 0
 
@@ -100,18 +116,34 @@ def read_blocks(html: str) -> list[Block]:
         if tag in VOID:
             continue
         if not end:
-            _, furniture, article, label = open_tags[-1] if open_tags else ("", False, False, False)
-            furniture = furniture or _is_furniture(tag, attributes, article)
-            open_tags.append((tag, furniture, article or tag in ARTICLE, label or "data-main" in attributes))
+            parent = open_tags[-1] if open_tags else None
+            in_article = parent is not None and parent.article
+            # Names of the whole page or article tell what else is there; an article inside another is a comment.
+            whole = tag in WHOLE or tag == "article" and not count["article"]
+            element = Element(tag, parent, tag in FURNITURE or tag == "header" and not in_article,
+                              not whole and _has_furniture_name(attributes), in_article or tag in ARTICLE,
+                              "data-main" in attributes or parent is not None and parent.label)
+            if tag == "main" or tag == "article" and not articles and (count["main"] or not mains):
+                while parent and not parent.wraps:
+                    parent.wraps = True
+                    parent = parent.parent
+            articles += tag == "article"
+            mains += tag == "main"
+            open_tags.append(element)
+            elements.append(element)
             count[tag] += 1
         elif count[tag]:
             while True:
-                last = open_tags.pop()[0]
+                last = open_tags.pop().tag
                 count[last] -= 1
                 if last == tag:
                     break
     add(html[at:])
     close()
+    for element in elements:  # parents come first
+        element.furniture |= element.named and not element.wraps or element.parent is not None and element.parent.furniture
+    for block, place in zip(blocks, places):
+        block.furniture = place is not None and place.furniture
     return blocks
 
 
@@ -149,6 +181,9 @@ LABELLED_PAGES = [
     """<article><div data-main><h1>Links worth reading</h1><p><a href=/x>A long report about glaciers and how they move</a></p>
     <p><b>Short</b></p></div><div class="share">Share this with a friend who may like to read it too</div></article>
     <div class="cookie notice">We use cookies to make this site work and to learn how our visitors use it every day.</div>""",
+    """<html class="has-social"><body class="has-sidebar"><div class="page with-sidebar"><article class="post comments-open"><div data-main>
+    <h1>New bridge opens</h1><p>The bridge was opened on Monday after three years of work and two long winters.</p></div></article></div>
+    <div class="sidebar"><p>Write to us if you would like to see your own story on this page next week.</p></div></body></html>""",
 ]
 
 

@@ -49,6 +49,18 @@ def test_main_text_leaves_furniture_out():
     assert main_text(PAGE) == "Café & more\nFirst paragraph goes on.\nSecond one, 3 < 4."
 
 
+def test_names_of_whole_pages_and_articles_hide_nothing():
+    article = "<h1>Rain again</h1><p>It rained for nine days and the river reached the first houses.</p>"
+    text = "Rain again\nIt rained for nine days and the river reached the first houses."
+    # Made-up comment by a reader.
+    comment = "<p>I have lived here for forty years and have never seen so much water.</p>"
+    for page in (f"<body class='has-sidebar'><article>{article}</article>", f"<article class='post comments-open'>{article}</article>",
+                 f"<html id=social><body><div class='layout sidebar'><main class=widget>{article}</main></div>",
+                 f"<main><div class=with-sidebar><article class='tags'>{article}</article></div></main>"):
+        assert main_text(page) == text
+        assert main_text(f"{page}<section id=comments><article class=comment>{comment}</article></section>") == text
+
+
 def test_main_text_of_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<", "<article", "<script>never closed <p>text</p>", "</div></div>")] == [""] * 6
     long = "<article>" + "<div>" * 5000 + "deep" + "<p>word</p>" * 5000
