@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_table
 
 # Elements whose content is never text of the page.
-SILENT = "script style noscript template svg math iframe object canvas audio video select button textarea head title".split()
+SILENT = "script style noscript template svg math iframe object canvas audio video select button textarea title".split()
 # Elements that don't end a text block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
@@ -36,7 +36,8 @@ ARTICLE = {"article", "main"}
 WHOLE = {"html", "head", "body", "main"}
 
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(SILENT)})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"<(?:svg|math)\b(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"  # closed in itself
+    rf"|<!--.*?(?:-->|\Z)|<({'|'.join(SILENT)})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+")

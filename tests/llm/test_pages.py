@@ -61,6 +61,13 @@ def test_names_of_whole_pages_and_articles_hide_nothing():
         assert main_text(f"{page}<section id=comments><article class=comment>{comment}</article></section>") == text
 
 
+def test_open_head_and_closed_drawings_hide_nothing():
+    text = "It rained for nine days and the river reached the first houses."
+    for start in ("<head><title>T</title><meta charset=utf-8><body>", "<html><head><title>T</title><style>p{}</style>",
+                  "<svg class='a/b' viewBox='0 0 1 1' />", "<math/>", "<svg><path d='M0'/><text>drawn</text></svg>"):
+        assert main_text(f"{start}<article><p>{text}</p></article>") == text
+
+
 def test_main_text_of_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<", "<article", "<script>never closed <p>text</p>", "</div></div>")] == [""] * 6
     long = "<article>" + "<div>" * 5000 + "deep" + "<p>word</p>" * 5000
