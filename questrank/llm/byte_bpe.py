@@ -178,17 +178,18 @@ def decode_ids(tokens: DataFrame, ranks: str) -> DataFrame:
     schema = ", ".join(["decoded binary", *(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema if f.name != "ids")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, starts = token_bytes(ranks)
         for batch in batches:
-            values, starts = token_bytes(ranks)
-            packed = pc.fill_null(batch["ids"], b"")
-            ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
-            sizes = np.diff(starts)[ids]
-            data = joined(values, starts[:-1][ids], sizes)
-            tokens_before = np.cumsum(np.append(0, pc.binary_length(packed).to_numpy(zero_copy_only=False) // 4))
-            bounds = np.append(0, np.cumsum(sizes))[tokens_before].astype(np.int32)
-            decoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-            rest = [n for n in batch.schema.names if n != "ids"]
-            yield pa.RecordBatch.from_arrays([decoded, *(batch[n] for n in rest)], ["decoded", *rest])
+            for piece in text_slices(batch, "ids"):
+                packed = pc.fill_null(piece["ids"], b"")
+                ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
+                sizes = np.diff(starts)[ids]
+                data = joined(values, starts[:-1][ids], sizes)
+                tokens_before = np.cumsum(np.append(0, pc.binary_length(packed).to_numpy(zero_copy_only=False) // 4))
+                bounds = np.append(0, np.cumsum(sizes))[tokens_before].astype(np.int32)
+                decoded = pa.Array.from_buffers(pa.binary(), len(piece), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+                rest = [n for n in piece.schema.names if n != "ids"]
+                yield pa.RecordBatch.from_arrays([decoded, *(piece[n] for n in rest)], ["decoded", *rest])
     return tokens.mapInArrow(run, schema)
 
 
