@@ -32,7 +32,7 @@ from .words import text_slices
 # Each match is encoded by itself: contractions, letters, digits and other signs, with a space before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDE_SPACES = [*"\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
-REMEMBERED, TOGETHER = 500_000, 200
+REMEMBERED, TOGETHER = 200_000, 200
 
 
 @cache
