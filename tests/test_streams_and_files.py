@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from questrank.operators import history as h
 from questrank.plans import features, ingest
 from questrank.sources import payloads as pl
+from questrank.sources.catalog_files import PAYLOAD_SCHEMA
 from questrank.streaming import ingest as si
 from questrank.streaming import sessions as ss
 from questrank.streaming import user_state as us
@@ -77,27 +78,53 @@ def test_user_state_counts_late_events(spark):
     assert (got.n_views, got.late_dropped) == (1, 1)
 
 
-def test_ingest_stream_equals_batch_across_restart(spark, data_root):
+def test_ingest_stream_equals_batch_in_any_order_of_landing(spark, data_root):
     small = os.path.join(data_root, "sf0.001")
-    store = spark.read.parquet(os.path.join(small, "store_payloads.parquet"))
-    stats = spark.read.parquet(os.path.join(small, "stats_payloads.parquet"))
     vocab = spark.read.parquet(os.path.join(small, "tag_vocabulary.parquet"))
     run = tempfile.mkdtemp(prefix="ingest-")
-    lo, hi = store.agg(F.min("fetched_at"), F.max("fetched_at")).first()
-    cut = lo + (hi - lo) / 2
-    for name, df in (("store", store), ("stats", stats)):
-        df.where(F.col("fetched_at") < cut).write.parquet(os.path.join(run, name, "a"))
+    tables = {name: spark.read.parquet(os.path.join(small, f"{name}_payloads.parquet")) for name in ("store", "stats")}
     out, ckpt = os.path.join(run, "tables"), os.path.join(run, "ckpt")
-    listed = store.where("appid % 3 > 0").select("appid").distinct()
-    si.run_stream_ingest(spark, os.path.join(run, "store", "*"), os.path.join(run, "stats", "*"), vocab, listed, out, ckpt,
-                         max_files=1)
-    for name, df in (("store", store), ("stats", stats)):
-        df.where(F.col("fetched_at") >= cut).write.parquet(os.path.join(run, name, "b"))
-    got = si.run_stream_ingest(spark, os.path.join(run, "store", "*"), os.path.join(run, "stats", "*"), vocab, listed, out,
-                               ckpt, max_files=1)
-    expect = pl.extract_items(pl.unwrap_payloads(store, stats)).where("appid % 3 > 0")
-    assert got.count() == got.select("appid").distinct().count()
-    assert _rows(got.drop("batch")) == _rows(expect)
+    listed = tables["store"].where("appid % 3 > 0").select("appid").distinct()
+
+    def land(name, parts):
+        for part in parts:
+            rows = tables[name].where(F.pmod(F.hash("fetch_id"), F.lit(3)) == part).coalesce(1)
+            rows.write.parquet(os.path.join(run, name, str(part)))
+
+    def ingest_landed(complete_until=None):
+        return si.run_stream_ingest(spark, os.path.join(run, "store", "*"), os.path.join(run, "stats", "*"), vocab, listed, out, ckpt,
+                                    max_files=1, lateness=dt.timedelta(days=400), complete_until=complete_until)
+
+    land("store", [2])
+    land("stats", [1])
+    assert ingest_landed().count() == 0  # earlier fetches may still come
+    land("store", [1, 0])
+    land("stats", [0, 2])
+    last = max(df.agg(F.max("fetched_at")).first()[0] for df in tables.values())
+    first = _rows(ingest_landed(last))
+    expect = pl.extract_items(pl.unwrap_payloads(tables["store"], tables["stats"])).where("appid % 3 > 0")
+    assert first == _rows(expect)
+    tables["store"].limit(40).write.parquet(os.path.join(run, "store", "again"))
+    assert _rows(ingest_landed(last)) == first
+    for name in ("descriptions", "media", "requirements", "support"):
+        assert spark.read.parquet(os.path.join(out, name)).count() == len(first)
+
+
+def test_finished_items_leave_the_state(spark):
+    run, day = tempfile.mkdtemp(prefix="state-"), dt.datetime(2024, 3, 1)
+    listed, vocab = spark.createDataFrame([(1,), (2,)], "appid long"), spark.createDataFrame([("indie",)], "tag string")
+    # Made-up payloads: item 1 has both sides, item 2 waits for its statistics.
+    store = [(i, i, day, '{"%d": {"success": true, "data": {"name": "N%d"}}}' % (i, i)) for i in (1, 2)]
+    spark.createDataFrame(store, PAYLOAD_SCHEMA).write.parquet(os.path.join(run, "store", "a"))
+    spark.createDataFrame([(3, 1, day, "{}")], PAYLOAD_SCHEMA).write.parquet(os.path.join(run, "stats", "a"))
+    args = [spark, os.path.join(run, "store", "*"), os.path.join(run, "stats", "*"), vocab, listed, os.path.join(run, "out"), os.path.join(run, "ckpt")]
+    assert [r.name for r in si.run_stream_ingest(*args, complete_until=day).collect()] == ["N1"]
+
+    def waiting(side):
+        state = spark.read.format("statestore").option("path", os.path.join(run, "ckpt")).option("stateVarName", side)
+        return {r.key.appid for r in state.load().collect()}
+    with si.rocksdb_state(spark):
+        assert (waiting("store"), waiting("stats"), waiting("finished")) == ({2}, set(), {1})
 
 
 def test_csv_round_trip_and_append(spark, data_root):
