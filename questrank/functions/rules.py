@@ -71,20 +71,10 @@ DEFAULT_LOCATION = "home"
 DEFAULT_WEATHER = "sunny"
 DEFAULT_MOOD = "relaxed"
 
-# Explanation texts: compatibility bands, dayparts and moods.
-EXPLAIN_COMPATIBLE = "Runs well on your device"
-EXPLAIN_MAYBE = "Should run, perhaps on lower settings"
-EXPLAIN_INCOMPATIBLE = "Your device may struggle with it"
-EXPLAIN_NIGHT_HORROR = "Scary fun for the dark hours"
-EXPLAIN_NIGHT = "Fits a late session"
-EXPLAIN_MORNING = "An easy opening to the day"
-EXPLAIN_MOODS = {
-    "tired": "Asks little of you",
-    "excited": "Plenty of thrills",
-    "relaxed": "Calm and unhurried",
-    "stressed": "Takes your mind off things",
-}
-EXPLAIN_QUALITY = "Quality score of {}%"
+# Wording of explanations.
+RAISED_BY, AND = "Chosen because it suits %s.", " and "
+NOTHING_RAISED = "Close to what you asked for."
+DEVICE_MEETS = "Your device meets %d %% of what it needs."
 
 # Device form labels, in form order.
 DEVICE_TYPES = ["PC Desktop", "Laptop", "Gaming Laptop", "Phone", "Tablet", "Console (PS/Xbox)",

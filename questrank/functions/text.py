@@ -59,9 +59,23 @@ def joined_descriptions(raw: Column, sep: str = ";") -> Column:
     return F.coalesce(F.array_join(F.transform(arr, lambda x: x["description"]), sep), F.lit(""))
 
 
-def as_long(value: Column) -> Column:
-    """A JSON value (variant) if it is an integer; 0 if it is missing or anything else, also digits in quotes."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+def as_long(value: Column, quoted: bool = False) -> Column:
+    """A JSON value (variant) if it is an integer (``quoted``: or a text that holds one); 0 if it is missing or anything else."""
+    kind = F.schema_of_variant(value)
+    whole = kind == "BIGINT"
+    if quoted:
+        whole = whole | ((kind == "STRING") & value.cast("string").rlike(r"^\s*[+-]?\d+\s*$"))
+    return F.coalesce(F.when(whole, value.try_cast("bigint")), F.lit(0).cast("bigint"))
+
+
+def as_number(value: Column) -> Column:
+    """A JSON value (variant) if it is a number, else null."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
+def is_true(value: Column) -> Column:
+    """Whether a JSON value (variant) is ``true`` itself, not a text or number that reads like it."""
+    return F.coalesce((F.schema_of_variant(value) == "BOOLEAN") & value.try_cast("boolean"), F.lit(False))
 
 
 def text_or_empty(value: Column) -> Column:

@@ -124,7 +124,7 @@ def in_context_scores(candidates: DataFrame, requests: DataFrame, catalog: DataF
                                                    "storage_type", "has_dedicated_gpu", "vr_capable"]])
     compat = F.when(F.col("dev").isNotNull(), compatibility_score().cast("double")).otherwise(F.lit(100.0))
     scored = dev_cols.select(
-        "request_id", "appid", "base_score", "recommendation_count", "genres", "quality_score", "daypart", "mood",
+        "request_id", "appid", "base_score", "recommendation_count", "genres", "quality_score", "daypart", "location", "weather", "mood",
         "w_content", "w_time", F.col("dev").isNotNull().alias("has_device"),
         compat.alias("compatibility_score"),
         C.time_factor(genres, F.col("daypart")).alias("time_factor"),
@@ -147,14 +147,16 @@ def recommend_in_context(candidates: DataFrame, requests: DataFrame, catalog: Da
     ranked = top_n(scored, ["request_id"], [F.desc(score_key(F.col("score"))), F.col("appid")], n)
     return ranked.select("request_id", F.col("rank").cast("int").alias("rank"), "appid", "score",
                          "compatibility_score", "time_factor", "location_factor", "weather_factor", "mood_factor",
-                         "genres", "quality_score", "daypart", "mood")
+                         "genres", "quality_score", "daypart", "location", "weather", "mood", "has_device")
 
 
 def explain(recs: DataFrame) -> DataFrame:
-    """Reason text of each context recommendation from its compatibility, daypart, mood and quality."""
-    return recs.select("request_id", "rank", "appid",
-                       C.explanation(F.col("compatibility_score"), F.col("daypart"), F.col("mood"), F.col("genres"),
-                                     F.col("quality_score")).alias("explanation"))
+    """Say of each context recommendation which settings of its request raised it most, and how well it runs."""
+    factors = {"the %s": ("time_factor", "daypart"), "playing at %s": ("location_factor", "location"),
+               "%s weather": ("weather_factor", "weather"), "being %s": ("mood_factor", "mood")}
+    reason = C.explanation({phrase: (F.col(factor), F.col(setting)) for phrase, (factor, setting) in factors.items()},
+                           F.when(F.col("has_device"), F.col("compatibility_score")))
+    return recs.select("request_id", "rank", "appid", reason.alias("explanation"))
 
 
 def playtime_class(playtime: Column) -> Column:

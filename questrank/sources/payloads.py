@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import (STRICT, as_long, clean_text, compact_object, joined_descriptions,
+from ..functions.text import (STRICT, as_long, as_number, clean_text, compact_object, is_true, joined_descriptions,
                               joined_list, json_list, json_raw, normalize_tag, text_or_empty)
 
 # Fields of the store ``data`` object that the flat tables read.
@@ -110,29 +110,28 @@ def _ensure_parsed(df: DataFrame) -> DataFrame:
 def item_columns() -> list[Column]:
     """Columns of the 18-column item table over a parsed payload pair."""
     d, s = F.col("d"), F.col("s")
-    platforms = F.from_json(d["platforms"], "map<string,string>")
-    release = F.from_json(d["release_date"], "struct<coming_soon:string,date:string>")
-    price_final = F.from_json(d["price_overview"], "struct<final:string>")["final"].try_cast("double")
+    platforms = F.from_json(d["platforms"], "map<string,variant>")
+    release = F.from_json(d["release_date"], "struct<coming_soon:variant,date:variant>")
+    price_final = as_number(F.from_json(d["price_overview"], "struct<final:variant>")["final"])
     tags = F.from_json(s["tags"], "map<string,string>")
     return [
         F.col("appid"),
         text_or_empty(d["name"]).alias("name"),
-        F.when(release["coming_soon"] == "true", F.lit("")).otherwise(
-            F.coalesce(release["date"], F.lit(""))).alias("release_date"),
+        F.when(is_true(release["coming_soon"]), F.lit("")).otherwise(text_or_empty(release["date"])).alias("release_date"),
         F.when(F.instr(F.lower(text_or_empty(d["supported_languages"])), "english") > 0, 1).otherwise(0).alias("english"),
         joined_list(d["developers"]).alias("developer"),
         joined_list(d["publishers"]).alias("publisher"),
-        F.coalesce(F.array_join(F.map_keys(F.map_filter(platforms, lambda k, v: v == "true")), ";"),
+        F.coalesce(F.array_join(F.map_keys(F.map_filter(platforms, lambda k, v: is_true(v))), ";"),
                    F.lit("")).alias("platforms"),
         F.coalesce(d["required_age"].try_cast("int"), F.lit(0)).alias("required_age"),
         joined_descriptions(d["categories"]).alias("categories"),
         joined_descriptions(d["genres"]).alias("genres"),
         F.coalesce(F.array_join(F.map_keys(tags), ";"), F.lit("")).alias("steamspy_tags"),
         as_long(F.from_json(d["achievements"], "struct<total:variant>")["total"]).alias("achievements"),
-        as_long(s["positive"]).alias("positive_ratings"),
-        as_long(s["negative"]).alias("negative_ratings"),
-        as_long(s["average_forever"]).alias("average_playtime"),
-        as_long(s["median_forever"]).alias("median_playtime"),
+        as_long(s["positive"], quoted=True).alias("positive_ratings"),
+        as_long(s["negative"], quoted=True).alias("negative_ratings"),
+        as_long(s["average_forever"], quoted=True).alias("average_playtime"),
+        as_long(s["median_forever"], quoted=True).alias("median_playtime"),
         text_or_empty(s["owners"]).alias("owners"),
         F.coalesce(price_final / 100.0, F.lit(0.0)).alias("price"),
     ]

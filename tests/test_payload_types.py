@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from questrank.functions.text import normalize_tag
-from questrank.operators.item_vectors import rejected_vectors
+from questrank.operators.item_vectors import rejected_vectors, use_item_vectors
 from questrank.sources import payloads as pl
 from questrank.sources.app_list import flatten_listing_pages, stored_ids
 from questrank.sources.documents import parse_documents
@@ -48,12 +48,23 @@ def test_mistyped_item_fields_take_defaults(spark):
     pairs = _pairs(spark, data, {"positive": "69", "negative": 4, "median_forever": 1.5, "owners": 20})
     item = pl.extract_items(pairs).first()
     assert (item["name"], item.categories, item.genres, item.required_age, item.developer) == ("", "", "Puzzle", 16, "")
-    assert (item.english, item.achievements, item.positive_ratings, item.negative_ratings) == (0, 0, 0, 4)
+    assert (item.english, item.achievements, item.positive_ratings, item.negative_ratings) == (0, 0, 69, 4)
     assert (item.median_playtime, item.owners) == (0, "")
     assert tuple(pl.extract_descriptions(pairs).first())[1:] == ("", "", "two words")
     assert tuple(pl.extract_support(pairs).first())[1:] == ("", "", "a@b.c")
 
 
+def test_only_real_json_values_count(spark):
+    data = {"platforms": {"windows": "true", "mac": True, "linux": 1}, "release_date": {"coming_soon": "true", "date": "2 Jan, 2020"},
+            "price_overview": {"final": "1999"}, "developers": ["a", "", "b"]}
+    stats = {"positive": " 12 ", "negative": "1.5", "average_forever": True, "median_forever": "many"}
+    item = pl.extract_items(_pairs(spark, data, stats)).first()
+    assert (item.platforms, item.release_date, item.price, item.developer) == ("mac", "2 Jan, 2020", 0.0, "a;b")
+    assert (item.positive_ratings, item.negative_ratings, item.average_playtime, item.median_playtime) == (12, 0, 0, 0)
+    item = pl.extract_items(_pairs(spark, {"price_overview": {"final": 1999}, "release_date": {"coming_soon": True, "date": "soon"}})).first()
+    assert (item.price, item.release_date) == (19.99, "")
+
+
 def test_display_media_cuts_before_it_drops(spark):
     shots = [{"path_thumbnail": "t1"}, {"path_full": "f2"}, {"path_thumbnail": "", "path_full": "f3"}] + [{"path_thumbnail": "t"}] * 8
     movies = [{"webm": {"480": ""}, "mp4": {"480": "m"}}, {"webm": {"max": "w"}}, {"webm": {"480": "late"}}]
@@ -74,10 +85,12 @@ def test_tags_are_trimmed_of_all_white_space(spark):
     assert frame.select(normalize_tag(frame.tag)).first()[0] == "sci_fi"
 
 
-def test_rejected_vectors(spark):
+def test_vectors_are_either_used_or_rejected(spark):
     rows = [(1, None), (2, [1.0]), (3, [0.0, 0.0]), (4, [1.0, float("nan")]), (5, [1.0, None]), (6, [1.0, 2.0])]
-    got = rejected_vectors(spark.createDataFrame(rows, "appid long, vec array<float>"), 2).collect()
-    assert {r.appid: r.reason for r in got} == {1: "null", 2: "dimension", 4: "nan", 5: "nan"}
+    vectors = spark.createDataFrame(rows, "appid long, vec array<float>")
+    assert {r.appid: r.reason for r in rejected_vectors(vectors, 2).collect()} == {1: "null", 2: "dimension", 4: "nan", 5: "nan"}
+    used, counts = use_item_vectors(vectors, vectors.select("appid"), 2)
+    assert {r.appid for r in used.collect()} == {3, 6} and tuple(counts.first()) == (1, 1, 2)
 
 
 def test_document_fields_of_another_type_take_defaults(spark):
