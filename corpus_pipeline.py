@@ -2,7 +2,11 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is
 written and read back before the next one starts.  All but the last return
-the columns of ``documents``.
+the columns of ``documents``, whatever their names.
+
+Null and empty texts are clean and go through to the end, as do rows without a
+doc_id.  Rows that repeat a doc_id are judged together once near duplicates are
+looked for.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,8 +25,9 @@ from questrank.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that the toxicity model doesn't reject."""
-    scored = toxicity_scores(docs, read_table(spark, data_dir, "labels"))
-    return scored.where("predicted = 0").select(docs.columns)
+    aside = {name: f"own {name}" for name in docs.columns if name not in ("doc_id", "text")}
+    scored = toxicity_scores(docs.withColumnsRenamed(aside), read_table(spark, data_dir, "labels"))
+    return scored.where("predicted = 0").select(*(F.col(aside.get(name, name)).alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
