@@ -18,6 +18,12 @@ def _tidy(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").distinct()
 
 
+def _each(edges: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """For every row one link (a, b) for each pair of columns; the rows are computed once."""
+    links = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ends))
+    return edges.select(F.inline(links))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every node of ``edges`` (a, b: longs) the smallest node it can reach: node, component.
 
@@ -33,11 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stored(_tidy(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))), "links")
     before = checksum(links)
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = _each(links, ("a", "b"), ("b", "a"))
         larger = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        down = _to_smallest(_tidy(larger))
-        smaller = down.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            down.select("a", F.col("least").alias("b")))
+        smaller = _each(_to_smallest(_tidy(larger)), ("b", "least"), ("a", "least"))
         links = stored(_tidy(smaller), "links")
         after = checksum(links)
         if after == before:

@@ -50,10 +50,12 @@ def find_exponent(shares: DataFrame, min_evenness: float, max_repetition: float)
         low, high = 0.0, 1.0
         for _ in range(PASSES):
             tried = [low + (high - low) * i / SECTIONS for i in range(SECTIONS + 1)]
-            sums = [F.sum(F.exp(a * log_share)).alias(f"z{i}") for i, a in enumerate(tried)]
-            sums += [F.sum(F.exp(a * log_share) * log_share).alias(f"l{i}") for i, a in enumerate(tried)]
-            row = shares.agg(F.count("*").alias("sources"), F.min(log_share).alias("least"), *sums).first()
-            good = [met(a, row, row[f"z{i}"], row[f"l{i}"]) for i, a in enumerate(tried)]
+            # As rows, not as parts of the expressions, so that every pass runs the code compiled for the first.
+            each = shares.select(log_share.alias("log_share"), F.explode(F.lit(tried)).alias("a"))
+            raised = F.exp(F.col("a") * F.col("log_share"))
+            rows = (each.groupBy("a").agg(F.count("*").alias("sources"), F.min("log_share").alias("least"), F.sum(raised).alias("z"),
+                                          F.sum(raised * F.col("log_share")).alias("weighted")).orderBy("a").collect())
+            good = [met(row["a"], row, row["z"], row["weighted"]) for row in rows]
             if good[-1]:
                 return high
             if not good[0]:

@@ -6,11 +6,12 @@ see long similar runs.  A file holds, one after the other:
 
 * the blocks of ids: for each block four planes (lowest byte first), each compressed;
 * the documents: their ids and numbers of tokens as two compressed arrays of signed 64-bit integers;
-* the footer (JSON): where every plane and both arrays start and how long they are, and the number of ids in each block;
+* the footer (JSON): where every plane and both arrays start and how long they are, the number of ids in each block,
+  and how many documents, the first ones, have no id;
 * the footer's length as an unsigned 32-bit integer, and the four bytes ``TPLN``.
 
 Any block can be read without the others.  Documents follow each other in
-ascending ``doc_id`` order, from file to file.
+ascending ``doc_id`` order, from file to file; those without an id come first.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ class TokenFileWriter:
     """Writes one token file; ids may arrive in any portions."""
 
     def __init__(self, out):
-        self.out, self.at, self.rest = out, 0, np.zeros(0, "<u4")
+        self.out, self.at, self.rest, self.unnamed = out, 0, np.zeros(0, "<u4"), 0
         self.blocks: list[dict] = []
         self.docs: list[np.ndarray] = []
         self.compressor = zstandard.ZstdCompressor(level=3)
@@ -87,7 +88,9 @@ class TokenFileWriter:
         planes = np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T)
         self.blocks.append({"ids": len(ids), "planes": [self._put(p.tobytes()) for p in planes]})
 
-    def add(self, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+    def add(self, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, unnamed: int = 0) -> None:
+        """Add documents, the first ``unnamed`` of them without an id."""
+        self.unnamed += unnamed
         self.docs.append(np.stack([doc_ids.astype("<i8"), lengths.astype("<i8")]))
         self.rest = np.concatenate([self.rest, ids])
         while len(self.rest) >= BLOCK_IDS:
@@ -98,12 +101,13 @@ class TokenFileWriter:
         if len(self.rest):
             self._block(self.rest)
         docs = np.concatenate(self.docs, axis=1)
-        footer = json.dumps({"blocks": self.blocks, "documents": [self._put(row.tobytes()) for row in docs]}).encode()
+        footer = json.dumps({"blocks": self.blocks, "documents": [self._put(row.tobytes()) for row in docs],
+                             "unnamed": self.unnamed}).encode()
         self.out.write(footer + len(footer).to_bytes(4, "little") + MAGIC)
 
 
 def read_token_file(source) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Doc ids, lengths and ids of the documents that end in each block, block by block."""
+    """Doc ids (masked if there are none), lengths and ids of the documents that end in each block, block by block."""
     unpack = zstandard.ZstdDecompressor().decompress
 
     def get(at: int, length: int) -> bytes:
@@ -117,6 +121,7 @@ def read_token_file(source) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
     length = int.from_bytes(tail[:4], "little")
     footer = json.loads(get(size - 8 - length, length))
     doc_ids, lengths = (np.frombuffer(unpack(get(*x)), "<i8") for x in footer["documents"])
+    doc_ids = np.ma.array(doc_ids, mask=np.arange(len(doc_ids)) < footer["unnamed"])
     ends, first, taken, rest = np.cumsum(lengths), 0, 0, []
     total = 0
     for block in footer["blocks"]:
@@ -150,7 +155,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame
                     stream = store.open_output_stream(f"{root}/{name}")
                     encode, writer = word_encoder(tokenizer), TokenFileWriter(stream)
                 ids, sizes = encode(piece["text"])
-                writer.add(piece["doc_id"].to_numpy(), sizes, ids)
+                writer.add(piece["doc_id"].fill_null(0).to_numpy(), sizes, ids, piece["doc_id"].null_count)
                 n_docs, n_ids = n_docs + piece.num_rows, n_ids + len(ids)
         if writer is not None:
             writer.close()
@@ -159,7 +164,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [f"{folder}/{name}"],
                                               "documents": [n_docs], "ids": [n_ids]})
 
-    ordered = docs.where("doc_id is not null").select("doc_id", "text").repartitionByRange("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id")
     files = (ordered.sortWithinPartitions("doc_id", "text")
              .mapInArrow(write, "part long, path string, documents long, ids long"))
     files.write.parquet(f"{folder}/files")
@@ -181,7 +186,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         ends = np.cumsum(lengths)
                         offsets = pa.py_buffer(np.concatenate([[0], ends * 4]).astype("<i4"))
                         data = pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(ids.tobytes())])
-                        yield pa.RecordBatch.from_pydict({"doc_id": doc_ids, "start": start + ends - lengths, "ids": data})
+                        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(doc_ids.data, mask=doc_ids.mask), "start": start + ends - lengths, "ids": data})
                         start += int(ends[-1])
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -195,8 +200,8 @@ def tokenize_documents(docs: DataFrame, tokenizer: str | None = None, folder: st
 
     Returns doc_id, start, n_tokens (with the end id) and ids_crc32.  A null or
     empty text is written as its end id alone.  Repeated ids are written once
-    for each row; rows without a doc_id have no place in the order and are
-    left out.  An empty table gives no files and an empty result.
+    for each row; rows without a doc_id come first.  An empty table gives no
+    files and an empty result.
 
     ``tokenizer`` is a file of the tokenizers library whose pre-tokenizer drops
     white space, by default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.

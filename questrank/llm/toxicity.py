@@ -182,17 +182,26 @@ def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, max_toxic: int =
                     "toxic": part["toxic"], "col": pa.ListArray.from_arrays(offsets, col),
                     "value": pa.ListArray.from_arrays(offsets, value)})
 
-    described = texts.mapInArrow(describe, "toxic boolean, col array<int>, value array<double>").toArrow()
-
-    def matrix(toxic: bool) -> Sparse:
-        part = described.filter(pc.equal(described["toxic"], toxic)).combine_chunks()
-        lists = part["col"].combine_chunks()
-        lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-        return Sparse(np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy(),
-                      part["value"].combine_chunks().flatten().to_numpy(), len(lists), len(chosen))
-
-    weights[chosen], bias = fit_positive_unlabelled(matrix(True), matrix(False), prior)
-    return weights, float(bias)
+    cols = len(chosen)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        described = pa.Table.from_batches(batches)
+
+        def matrix(toxic: bool) -> Sparse:
+            part = described.filter(pc.equal(described["toxic"], toxic)).combine_chunks()
+            lists = part["col"].combine_chunks()
+            lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+            return Sparse(np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy(),
+                          part["value"].combine_chunks().flatten().to_numpy(), len(lists), cols)
+
+        fitted, bias = fit_positive_unlabelled(matrix(True), matrix(False), prior)
+        yield pa.RecordBatch.from_pydict({"weights": [fitted.tobytes()], "bias": [float(bias)]})
+
+    # The sample is bounded, so one task can hold it; only the weights come back.
+    described = texts.mapInArrow(describe, "toxic boolean, col array<int>, value array<double>")
+    model = described.repartition(1).sortWithinPartitions("toxic", F.hash("col", "value")).mapInArrow(fit, "weights binary, bias double").first()
+    weights[chosen] = np.frombuffer(model["weights"])
+    return weights, model["bias"]
 
 
 def score_texts(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:

@@ -37,6 +37,8 @@ def test_token_files_match_the_tokenizer(spark):
         assert got[doc_id] == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert token_files.tokenize_documents(docs.limit(0)).count() == 0
+    unnamed = token_files.tokenize_documents(spark.createDataFrame([(5, "a"), (None, "b c"), (None, None)], "doc_id long, text string"))
+    assert sorted((r.start, r.doc_id, r.n_tokens) for r in unnamed.collect()) == [(0, None, 1), (1, None, 3), (4, 5, 2)]
 
 
 @pytest.mark.parametrize("block", [1, 3, 1000])
