@@ -8,9 +8,8 @@ Requests are rows, so one job serves every request:
   hot key) costs one list, not one per request.
 * Context re-ranking is one projection over (request, candidate) rows
   followed by a grouped top-n with a per-task group limit.
-* The preference scorer pairs each request with the catalog items its price
-  and playtime filter keeps, block by block.  The min-max bounds of quality depend only on
-  the filter, so they are computed once per distinct filter, not per request.
+* The preference scorer reads items by falling quality and stops for each
+  request where no better one can follow (see ``preferences``).
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions import context as C
 from ..functions import rules as R
 from ..session import cut_lineage
+from . import preferences
 from .devices import compatibility_score, item_hardware, with_device_defaults
 from .ranking import recommend_popular
 from .similarity import hybrid_top_k
@@ -187,42 +187,19 @@ def filter_by_preferences(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def recommend_by_preferences(requests: DataFrame, vectors: DataFrame, catalog: DataFrame, n: int = 10,
-                             penalised: str = "selected") -> DataFrame:
+                             seen: DataFrame | None = None) -> DataFrame:
     """Additive preference score per request over its filtered items; top n.
 
     ``0.4 * scaled quality + 0.3 * cosine to an eligible seed + 0.1 per
     favourite genre + 0.05 per daypart genre + 0.05 weekend long play - 0.5
-    if the item is in the request's ``penalised`` list``.  Quality is scaled
-    by the min and max over the request's filtered set, computed once per
-    distinct filter.
+    if the request's user has ``seen`` (user_id, appid) the item``.  Guests,
+    requests without a ``user_id``, have seen nothing.  ``seen`` is a bounded
+    list for each user.
     """
-    req = preference_key(requests)
-    item_cols = catalog.select("appid", "price", "average_playtime", "quality_score", "genres",
-                               F.lower(F.coalesce("genres", F.lit(""))).alias("genres_lc"))
-    keys = req.select("lo", "hi", "pt").distinct()
-    filters = keys.withColumn("key", F.struct("lo", "hi", "pt"))
-    values = item_cols.select("appid", "price", "average_playtime", "quality_score")
-    bounds = join_in_blocks(filters, values, "key", "appid", _keeps(F.col("price"), F.col("average_playtime"))).groupBy(
-        "lo", "hi", "pt").agg(F.min("quality_score").alias("qmin"), F.max("quality_score").alias("qmax"))
-    # Each seed's non-zero cells as (index, value): the per-pair cosine then touches only
-    # those cells of the item vector (TF-IDF vectors are sparse) and allocates nothing.
-    nonzero = F.filter(F.transform("vec", lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda c: c["x"] != 0)
-    seed_vec = vectors.select(F.col("appid").alias("seed"), nonzero.alias("seed_nz"))
-    favs_lc = F.transform(F.filter("favorite_genres", lambda x: x.isNotNull()), lambda x: F.lower(x))
-    req = cut_lineage(req.withColumn("favs_lc", favs_lc).join(bounds, ["lo", "hi", "pt"]).join(seed_vec, "seed", "left"))
-    items = cut_lineage(item_cols.join(vectors, "appid", "left"))
-    pairs = join_in_blocks(req, items, "request_id", "appid", _keeps(F.col("price"), F.col("average_playtime")))
-    favs = F.coalesce(F.size(F.filter("favs_lc", lambda x: F.instr(F.col("genres_lc"), x) > 0)), F.lit(0))
-    sim = F.when(F.col("seed_nz").isNotNull() & F.col("vec").isNotNull(),
-                 F.aggregate("seed_nz", F.lit(0.0), lambda acc, c: acc + c["x"] * F.element_at("vec", c["i"] + 1)))
-    penalty = F.coalesce(F.array_contains(F.col(penalised), F.col("appid")), F.lit(False))
-    score = (F.lit(0.4) * (F.col("quality_score") - F.col("qmin")) / (F.col("qmax") - F.col("qmin") + 1e-10)
-             + F.coalesce(F.lit(0.3) * sim, F.lit(0.0))
-             + F.lit(0.1) * favs
-             + F.lit(0.05) * C.daypart_boost_count(F.col("genres"), F.col("time_of_day"))
-             + F.when(F.coalesce(F.col("is_weekend"), F.lit(False)) & (F.col("average_playtime") > 120),
-                      F.lit(0.05)).otherwise(F.lit(0.0))
-             - F.when(penalty, F.lit(0.5)).otherwise(F.lit(0.0)))
-    scored = pairs.select("request_id", "appid", score.alias("score"))
-    ranked = top_n(scored, ["request_id"], [F.desc(score_key(F.col("score"))), F.col("appid")], n)
-    return ranked.select("request_id", F.col("rank").cast("int").alias("rank"), "appid", "score")
+    asked = preference_key(requests)
+    if seen is not None:
+        lists = seen.groupBy("user_id").agg(F.collect_list("appid").alias("seen"))
+        asked = asked.join(lists, "user_id", "left")
+    else:
+        asked = asked.withColumn("seen", F.lit(None).cast("array<long>"))
+    return preferences.recommend_by_preferences(asked, vectors, catalog, n)

@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from ..functions.vectors import as_double_vector, unit
 from ..session import spread
@@ -104,6 +105,18 @@ def _tile_top_k(k: int, exclude_self: bool, scorer: str, wc: float, wq: float, b
     return run
 
 
+def tiles(queries: DataFrame, items: DataFrame, query_id: str, item_id: str, block_rows: int) -> PandasCogroupedOps:
+    """Both tables dealt into blocks by the hash of their ids, every pair of blocks as one cogroup."""
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    bq = _blocks(queries.count(), block_rows, cores)
+    bi = _blocks(items.count(), block_rows, cores)
+    left = (queries.withColumn("qb", F.pmod(F.xxhash64(query_id), F.lit(bq)))
+            .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(bi - 1)).cast("array<long>"))))
+    right = (items.withColumn("ib", F.pmod(F.xxhash64(item_id), F.lit(bi)))
+             .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<long>"))))
+    return spread(left, "qb", "ib").groupBy("qb", "ib").cogroup(spread(right, "qb", "ib").groupBy("qb", "ib"))
+
+
 def pairwise_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: bool = False,
                    scorer: str = "cosine", wc: float = 0.7, wq: float = 0.3,
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -120,18 +133,9 @@ def pairwise_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: b
     # The item vector gets its own name so that a query side derived from the
     # same table (all-pairs neighbours) never shares the column with it.
     it = items.select(*[F.col(c).alias("ivec") if c == "vec" else F.col(c) for c in icols])
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    bq = _blocks(q.count(), block_rows, cores)
-    bi = _blocks(it.count(), block_rows, cores)
-    left = (q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)))
-            .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(bi - 1)).cast("array<long>"))))
-    right = (it.withColumn("ib", F.pmod(F.xxhash64("appid"), F.lit(bi)))
-             .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<long>"))))
-    left = spread(left, "qb", "ib")
-    right = spread(right, "qb", "ib")
-    tiles = (left.groupBy("qb", "ib").cogroup(right.groupBy("qb", "ib"))
-             .applyInPandas(_tile_top_k(k, exclude_self, scorer, wc, wq, block_rows), RESULT_SCHEMA))
-    return top_n(tiles, ["qid"], [F.desc(score_key(F.col("score"))), F.col("appid")], k)
+    found = tiles(q, it, "qid", "appid", block_rows).applyInPandas(
+        _tile_top_k(k, exclude_self, scorer, wc, wq, block_rows), RESULT_SCHEMA)
+    return top_n(found, ["qid"], [F.desc(score_key(F.col("score"))), F.col("appid")], k)
 
 
 def unit_vectors(vectors: DataFrame, id_col: str = "appid", vec_col: str = "vec") -> DataFrame:

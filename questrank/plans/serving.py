@@ -71,29 +71,29 @@ def filter_by_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_by_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, the ten items with the highest preference score; what its user has recently viewed comes later."""
     f = tfidf_features(spark, data_dir)
-    return rc.recommend_by_preferences(_requests(spark, data_dir), f.vectors, f.catalog)
+    views = h.recent_views(read_table(spark, data_dir, "interactions"))
+    return rc.recommend_by_preferences(_requests(spark, data_dir), f.vectors, f.catalog, seen=views)
 
 
 def history_requests(interactions: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """One preference request per user with history, seeded by the newest view.
 
-    The penalised list is the user's recent views; favourites come from the
-    favourite-genre fold; the daypart and weekend flag come from the context
+    Favourites come from the favourite-genre fold; the daypart and weekend flag come from the context
     of the user's latest event; price range and playtime from ``profiles``
     (``user_id, min_price, max_price, preferred_playtime``) when given, else
     the stored-history defaults 0-100 and any.
     """
     views = h.recent_views(interactions)
     newest = views.where(F.col("rank") == 1).select("user_id", F.col("appid").alias("seed"))
-    viewed = views.groupBy("user_id").agg(F.collect_list("appid").alias("viewed"))
     favs = h.favorite_genres(interactions).groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("pos", "genre"))).alias("f")).select(
         "user_id", F.col("f.genre").alias("favorite_genres"))
     last = h.distinct_events(interactions).groupBy("user_id").agg(F.max("ts").alias("last_ts"))
     ctx = event_context(F.col("last_ts"))
-    req = (newest.join(viewed, "user_id").join(favs, "user_id", "left").join(last, "user_id", "left")
-           .select(F.col("user_id").alias("request_id"), "user_id", "seed", "viewed", "favorite_genres",
+    req = (newest.join(favs, "user_id", "left").join(last, "user_id", "left")
+           .select(F.col("user_id").alias("request_id"), "user_id", "seed", "favorite_genres",
                    ctx["time_of_day"].alias("time_of_day"), ctx["is_weekend"].alias("is_weekend")))
     if profiles is not None:
         req = req.join(profiles.select("user_id", F.col("min_price"), F.col("max_price"),
@@ -110,7 +110,7 @@ def recommend_personalized(spark: SparkSession, data_dir: str) -> DataFrame:
     f = tfidf_features(spark, data_dir)
     ev = read_table(spark, data_dir, "interactions")
     req = history_requests(ev, stored_profiles(spark, data_dir))
-    recs = rc.recommend_by_preferences(req, f.vectors, f.catalog, 10, penalised="viewed")
+    recs = rc.recommend_by_preferences(req, f.vectors, f.catalog, 10, seen=h.recent_views(ev))
     return recs.withColumnRenamed("request_id", "user_id")
 
 
