@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_path, spread
 from ..sources import app_list as al
@@ -77,6 +78,16 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.ingest_report(read_table(spark, data_dir, "app_list"), store, stats)
 
 
+def ingest_runs(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """A report for each daily ingestion run, stored in a folder of its own day."""
+    listed = cf.listed_ids(read_table(spark, data_dir, "app_list"), read_table(spark, data_dir, "listing_pages"))
+    out = out_path or scratch_path(spark, "ingestion-runs")
+    reports = cf.ingest_runs(listed, *payloads(spark, data_dir))
+    (reports.withColumn("day", F.col("run_date").cast("string")).repartition(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
+    return spark.read.parquet(out).drop("day")
+
+
 def ingest_catalog_batch(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Ingest listed items with usable payloads into the six flat tables and return the items table.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -116,6 +116,28 @@ def ingest_batch(app_list: DataFrame, listing_pages: DataFrame, store: DataFrame
     return flat_tables(pairs, vocabulary.select("tag").distinct())
 
 
+def ingest_runs(listed: DataFrame, store: DataFrame, stats: DataFrame) -> DataFrame:
+    """What ingesting ``listed`` items (appid) day by day stores: run_date, succeeded, failed, skipped and total.
+
+    There is a run for each day with fetches of either kind.  An item is
+    stored by the run of the day on which it first has usable payloads of
+    both; earlier runs count it as failed, later ones as skipped.
+    """
+    def first(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("appid").agg(F.min("fetched_at").alias(name))
+
+    ready = first(pl.usable_store(store), "store_at").join(first(pl.usable_stats(stats), "stats_at"), "appid").join(listed, "appid", "left_semi")
+    stored = ready.groupBy(F.to_date(F.greatest("store_at", "stats_at")).alias("run_date")).agg(F.count("*").alias("succeeded"))
+    days = store.select("fetched_at").unionByName(stats.select("fetched_at")).select(F.to_date("fetched_at").alias("run_date")).distinct()
+    # One row for each day, so a window over all of them stays small.
+    earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("bigint")
+    runs = (days.join(stored, "run_date", "left").withColumn("succeeded", F.coalesce("succeeded", zero))
+            .withColumn("skipped", F.coalesce(F.sum("succeeded").over(earlier), zero)))
+    total = listed.select("appid").distinct().agg(F.count("*").alias("total"))
+    return runs.crossJoin(F.broadcast(total)).select("run_date", "succeeded", (F.col("total") - F.col("succeeded") - F.col("skipped")).alias("failed"), "skipped", "total")
+
+
 def ingest_report(app_list: DataFrame, store: DataFrame, stats: DataFrame,
                   stored_ids: DataFrame | None = None) -> DataFrame:
     """One row: succeeded, failed, skipped and total distinct listed ids of a run."""
