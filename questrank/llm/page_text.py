@@ -35,10 +35,11 @@ NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment c
 ARTICLE = {"article", "main"}
 WHOLE = {"html", "head", "body", "main"}
 
+# A quote opens a value only right after its equals sign; elsewhere it is a character like any other.
 MARKUP = re.compile(
-    r"<(?:svg|math)\b(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"  # closed in itself
-    rf"|<!--.*?(?:-->|\Z)|<({'|'.join(SILENT)})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
+    r"<(?:svg|math)\b(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>/]|/(?!>))*+/>"  # closed in itself
+    rf"|<!--.*?(?:-->|\Z)|<({'|'.join(SILENT)})\b(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+")
 

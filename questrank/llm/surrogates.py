@@ -23,15 +23,17 @@ from .tables import stored
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-             r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
+             r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
+             r"|(?<![\p{L}\p{N}.-])\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![\p{L}\p{N}]|[.-]\d)",
     "secret": r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,128}(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?+",
 }
 ANY = "|".join(PATTERNS.values())
+CAPITALISED = r"(?<!\p{L})\p{Lu}\p{Ll}+(?!\p{L})"
 SAME_LENGTH = 4  # attempts that keep a value's length
 
 # Given names and name syllables, for each script.
@@ -72,6 +74,12 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(F.reverse(body), ((10 - total % 10) % 10).cast("string"))
 
 
+def _is_card(digits: Column) -> Column:
+    """Whether the Luhn sum of ``digits`` ends in zero, as that of every card number does."""
+    each = F.transform(F.split(F.reverse(digits), ""), lambda c, i: c.cast("int") * F.when(i % 2 == 1, 2).otherwise(1))
+    return F.aggregate(each, F.lit(0), lambda a, x: a + F.when(x > 9, x - 9).otherwise(x)) % 10 == 0
+
+
 def draw_surrogates(values: DataFrame, key: str, attempt: int) -> DataFrame:
     """``values`` (kind, value) with a ``surrogate`` that depends on the key, the value and the attempt."""
     def digest(*parts) -> Column:
@@ -150,8 +158,9 @@ def _in_format(entity: Column, surrogate: Column) -> Column:
 
 
 def replacements(entities: DataFrame, key: str) -> DataFrame:
-    """What stands for each of the distinct ``entities`` (entity): entity, replacement."""
-    typed = stored(entities.withColumn("kind", _kind(F.col("entity"))), "entities")
+    """What stands for each of the distinct ``entities`` (entity) that are personal data: entity, replacement."""
+    typed = entities.withColumn("kind", _kind(F.col("entity")))
+    typed = stored(typed.where((F.col("kind") != "card") | _is_card(F.regexp_replace("entity", r"\D", ""))), "entities")
     parts = typed.select("entity", F.col("kind").alias("entity_kind"),
                          F.posexplode(_values(F.col("entity"), F.col("kind"))).alias("at", "part")).select(
         "entity", "entity_kind", "at", "part.*")
@@ -165,11 +174,30 @@ def replacements(entities: DataFrame, key: str) -> DataFrame:
     return joined.select("entity", shown.alias("replacement"))
 
 
+def _names(entity: Column, replacement: Column) -> Column:
+    """The names after a title, each with its surrogate; an empty list for other entities."""
+    name, new = (F.slice(F.split(x, " "), 2, 2) for x in (entity, replacement))
+    pairs = F.transform(name, lambda w, i: F.struct(w.alias("name"), F.get(new, i).alias("new")))
+    return F.when(entity.rlike(f"^(?:{PATTERNS['name']})$"), pairs).otherwise(F.slice(pairs, 1, 0))
+
+
+def _named_again(text: Column, names: Column) -> Column:
+    """``text`` with the surrogate for every capitalised word that is one of ``names``."""
+    words = F.regexp_extract_all(text, F.lit(CAPITALISED), F.lit(0))
+
+    def known(word: Column) -> Column:
+        return F.coalesce(F.get(F.filter(names, lambda n: n["name"] == word), F.lit(0))["new"], word)
+    again = F.array_join(F.transform(F.split(text, CAPITALISED, -1), lambda rest, i: F.when(i == 0, rest).otherwise(
+        F.concat(known(F.get(words, i - 1)), rest))), "")
+    return F.when(F.size(names) > 0, again).otherwise(text)
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (doc_id, text) with surrogates in ``text``, and ``n_replaced``.
 
     Finds e-mail and IP addresses, phone and card numbers, hexadecimal secrets
-    and names after a title.  Everything else in a text stays as it is; null
+    and names after a title, which are then also replaced where they stand
+    without one in the same text.  ``n_replaced`` doesn't count those.  Everything else in a text stays as it is; null
     texts stay null.  Repeated rows stay repeated and get the same surrogates.
     An empty table gives an empty result.  Whoever has ``key`` and a list of
     candidates can test them against surrogates, so keep it secret.
@@ -180,12 +208,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                      .where(F.size("found") > 0), "texts-with-entities")
     uses = touched.select("row", F.posexplode("found").alias("at", "entity"))
     new = stored(replacements(uses.select("entity").distinct(), key), "replacements")
-    lists = (uses.join(new, "entity").groupBy("row")
-             .agg(F.array_sort(F.collect_list(F.struct("at", "replacement")))["replacement"].alias("new")))
-    pieces = F.transform(F.split("text", ANY, -1), lambda piece, i: F.when(i == 0, piece).otherwise(
-        F.concat(F.get("new", i - 1), piece)))
-    replaced = touched.join(lists, "row").select("doc_id", F.array_join(pieces, "").alias("text"),
-                                                 F.size("new").cast("long").alias("n_replaced"))
+    # Long numbers that are no cards have no replacement and stay.
+    shown = F.coalesce("replacement", "entity")
+    lists = (uses.join(new, "entity", "left").groupBy("row")
+             .agg(F.array_sort(F.collect_list(F.struct("at", shown.alias("shown"))))["shown"].alias("new"), F.count("replacement").alias("n_replaced"),
+                  F.array_sort(F.flatten(F.collect_set(F.when(F.col("replacement").isNotNull(), _names(F.col("entity"), F.col("replacement")))))).alias("names")))
+    pieces = F.transform(F.split("text", ANY, -1), lambda piece, i: F.concat(
+        F.when(i == 0, "").otherwise(F.get("new", i - 1)), _named_again(piece, F.col("names"))))
+    replaced = touched.join(lists, "row").select("doc_id", F.array_join(pieces, "").alias("text"), "n_replaced")
     return plain.withColumn("n_replaced", F.lit(0).cast("long")).unionByName(replaced)
 
 

@@ -75,3 +75,8 @@ def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (1, "u", PAGE)], "page_id long, url string, html string")
     assert sorted(r.n_chars for r in extract_pages(pages).collect()) == [0, 55, 55]
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_stray_quotes_in_tags():
+    html = "<article><p title=it's>First one here.</p><p data-x='a>b' id=\"c>d\">Second doesn't end.</p><svg a=it's/><p \">Third.</p></article>"
+    assert main_text(html) == "First one here.\nSecond doesn't end.\nThird."

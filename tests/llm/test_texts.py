@@ -108,6 +108,18 @@ def test_surrogates_keep_identity_and_format(spark):
     assert replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_surrogates_for_odd_values(spark):
+    # Made-up values: a very long address, a name without its title, a national number, and long numbers that are no cards.
+    texts = ["a@b" + ".c" * 20_000, "Mr John Smith came. John Smith paid, Smithers didn't.", "Call 555-123-4567 now.", "9870157079875996 or 978-3-16-148410-0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_personal_data(docs, "key").collect()}
+    assert got[0].text != texts[0] and got[0].text.endswith(".c") and got[0].n_replaced == 1
+    words = got[1].text.replace(".", "").replace(",", "").split()
+    assert words[1:3] == words[4:6] and not {"John", "Smith"} & set(words) and "Smithers" in words
+    assert got[2].text[5:9].endswith("-") and "555-123-4567" not in got[2].text
+    assert (got[3].text, got[3].n_replaced) == (texts[3], 0)
+
+
 def test_surrogates_are_distinct(spark):
     # More given names than the list holds, so that many first draws collide.
     names = spark.createDataFrame([("female latin", f"Name{i}") for i in range(200)] + [("female latin", "Ada")], "kind string, value string")
