@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics, ranking
+from ..operators import analytics, catalog_versions, ranking
 from ..operators.catalog import CATALOG_COLUMNS, ELIGIBLE_COLUMNS
 from ..session import scratch_path
 from ..sources.tables import read_table
-from .common import cleaned_catalog, eligible
+from .common import cleaned_catalog, eligible, payloads
 
 
 def build_catalog(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -31,6 +31,11 @@ def eligible_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return eligible(spark, data_dir).select(*ELIGIBLE_COLUMNS)
 
 
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each item with the period in which it was valid."""
+    return catalog_versions.catalog_history(*payloads(spark, data_dir))
+
+
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.catalog_summary(cleaned_catalog(spark, data_dir))
 

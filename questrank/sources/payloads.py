@@ -107,6 +107,11 @@ def _ensure_parsed(df: DataFrame) -> DataFrame:
     return df if "d" in df.columns else parsed_payloads(df)
 
 
+ITEM_NAMES = ["appid", "name", "release_date", "english", "developer", "publisher", "platforms", "required_age", "categories",
+              "genres", "steamspy_tags", "achievements", "positive_ratings", "negative_ratings", "average_playtime",
+              "median_playtime", "owners", "price"]
+
+
 def item_columns() -> list[Column]:
     """Columns of the 18-column item table over a parsed payload pair."""
     d, s = F.col("d"), F.col("s")
