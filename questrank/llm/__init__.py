@@ -3,5 +3,6 @@
 Each module holds one operator that takes and returns DataFrames: source
 mixing, toxicity scoring, token files, near and exact duplicates, benchmark
 decontamination, chat formatting, surrogates for personal data, page text
-extraction and URL rules.
+extraction, URL rules, byte-level BPE, whitening of embeddings and periodic
+word runs.
 """
