@@ -152,7 +152,7 @@ def recommend_in_context(candidates: DataFrame, requests: DataFrame, catalog: Da
 
 def explain(recs: DataFrame) -> DataFrame:
     """Say of each context recommendation which settings of its request raised it most, and how well it runs."""
-    factors = {"the %s": ("time_factor", "daypart"), "playing at %s": ("location_factor", "location"),
+    factors = {"the %s": ("time_factor", "daypart"), "your place (%s)": ("location_factor", "location"),
                "%s weather": ("weather_factor", "weather"), "being %s": ("mood_factor", "mood")}
     reason = C.explanation({phrase: (F.col(factor), F.col(setting)) for phrase, (factor, setting) in factors.items()},
                            F.when(F.col("has_device"), F.col("compatibility_score")))
