@@ -68,11 +68,6 @@ def as_long(value: Column, quoted: bool = False) -> Column:
     return F.coalesce(F.when(whole, value.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
-def as_number(value: Column) -> Column:
-    """A JSON value (variant) if it is a number, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
 def is_true(value: Column) -> Column:
     """Whether a JSON value (variant) is ``true`` itself, not a text or number that reads like it."""
     return F.coalesce((F.schema_of_variant(value) == "BOOLEAN") & value.try_cast("boolean"), F.lit(False))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import (STRICT, as_long, as_number, clean_text, compact_object, is_true, joined_descriptions,
+from ..functions.text import (STRICT, as_long, clean_text, compact_object, is_true, joined_descriptions,
                               joined_list, json_list, json_raw, normalize_tag, text_or_empty)
 
 # Fields of the store ``data`` object that the flat tables read.
@@ -115,14 +115,15 @@ ITEM_NAMES = ["appid", "name", "release_date", "english", "developer", "publishe
 def item_columns() -> list[Column]:
     """Columns of the 18-column item table over a parsed payload pair."""
     d, s = F.col("d"), F.col("s")
+    # In a map, one value of another type would make all of it null; in a struct, only its own field.
     platforms = F.from_json(d["platforms"], "map<string,variant>")
-    release = F.from_json(d["release_date"], "struct<coming_soon:variant,date:variant>")
-    price_final = as_number(F.from_json(d["price_overview"], "struct<final:variant>")["final"])
+    release = F.from_json(d["release_date"], "struct<coming_soon:boolean,date:variant>")
+    price_final = F.from_json(d["price_overview"], "struct<final:double>")["final"]
     tags = F.from_json(s["tags"], "map<string,string>")
     return [
         F.col("appid"),
         text_or_empty(d["name"]).alias("name"),
-        F.when(is_true(release["coming_soon"]), F.lit("")).otherwise(text_or_empty(release["date"])).alias("release_date"),
+        F.when(release["coming_soon"], F.lit("")).otherwise(text_or_empty(release["date"])).alias("release_date"),
         F.when(F.instr(F.lower(text_or_empty(d["supported_languages"])), "english") > 0, 1).otherwise(0).alias("english"),
         joined_list(d["developers"]).alias("developer"),
         joined_list(d["publishers"]).alias("publisher"),
