@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from questrank.operators import history as h
 from questrank.plans import features, ingest
 from questrank.sources import payloads as pl
+from questrank.sources import catalog_files as cf
 from questrank.sources.catalog_files import PAYLOAD_SCHEMA
 from questrank.streaming import ingest as si
 from questrank.streaming import sessions as ss
@@ -133,6 +134,9 @@ def test_csv_round_trip_and_append(spark, data_root):
     got = ingest.export_catalog_csv(spark, small, os.path.join(out, "t"))
     items = ingest.extract_items(spark, small).select("appid", "name", "genres", "categories", "price", "owners")
     assert _rows(got) == _rows(items)
+    path, more = os.path.join(out, "t"), ingest.extract_items(spark, small).limit(3)
+    cf.write_catalog_csv({"items": more}, path, "append")
+    assert cf.read_catalog_csv(spark, path, "items").count() == items.count() + 3
 
 
 def test_batch_ingestion_skips_stored_ids(spark, data_root):
@@ -190,7 +194,6 @@ def test_exported_documents_read_back(spark, small_dir):
 
 def test_ingest_report_counts(spark, small_dir):
     from questrank.sources import app_list as al
-    from questrank.sources import catalog_files as cf
 
     app = spark.read.parquet(os.path.join(small_dir, "app_list.parquet"))
     store = spark.read.parquet(os.path.join(small_dir, "store_payloads.parquet"))
