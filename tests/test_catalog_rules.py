@@ -88,6 +88,38 @@ def test_search_items_matches_brute_force(spark):
         assert [a for _, a in sorted(got.get(query, []))] == expect, query
 
 
+def test_search_looks_up_the_rarest_part_of_a_query(spark):
+    from questrank.operators import ranking
+
+    names = [(i, f"the game of {word}") for i, word in enumerate(["chess", "thrones", "life", "chess 2"] + ["dice"] * 40)]
+    queries = [("the game of chess",), ("the",), ("game of thrones",), ("the game of go",), ("of",), ("chess 3",)]
+    found = ranking.rarest_grams(spark.createDataFrame([(q, q) for q, in queries], "query string, q_low string"),
+                                 spark.createDataFrame(names, "appid long, low string"))
+    touched = {r.query: r["count"] for r in found.groupBy("query").count().collect()}
+    assert touched == {"the game of chess": 2, "the": 44, "game of thrones": 1, "of": 44}
+
+
+def test_quantile_matches_sorted_values(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from questrank.operators import analytics
+
+    rnd = random.Random(4)
+    tied = [rnd.choice([0.0, 4.99, 9.99, rnd.random() * 60]) for _ in range(700)]
+    for values in (tied, [rnd.gauss(0, 1) for _ in range(501)], [3.0], [1.0, 2.0], [5.0] * 9, list(range(2000))):
+        df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
+        ordered = sorted(map(float, values))
+        for q in (0.0, 0.5, 0.95, 1.0):
+            at = (len(values) - 1) * q
+            low, high = ordered[int(at)], ordered[min(int(at) + 1, len(values) - 1)]
+            assert analytics.exact_quantile(df, "x", q) == pytest.approx(low + (high - low) * (at - int(at)), abs=1e-12)
+        for rank in {0, len(values) // 3, len(values) - 1}:  # a coarse sketch needs several rounds
+            assert analytics.value_at(df.where(F.col("x").isNotNull()), "x", rank, len(values), 10) == ordered[rank]
+    assert analytics.exact_quantile(df.where("x < 0"), "x", 0.5) is None
+
+
 def test_catalog_is_rebuilt_when_inputs_change(spark, data_root):
     import os
     import shutil
