@@ -89,12 +89,14 @@ def tfidf_vocabulary(texts: DataFrame, size: int = 100, stop_words: list[str] |
 def tfidf_vectors(texts: DataFrame, vocabulary: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
     """``appid, vec``: raw term count x idf per vocabulary index, divided by the Euclidean norm.
 
-    A text with no vocabulary term keeps a zero vector.  The vocabulary is at
+    A text with no vocabulary term keeps a zero vector, which is empty if the vocabulary is.  The vocabulary is at
     most ``size`` rows by construction, so its terms and weights are read
     once and fixed into MLlib's count vectorizer and element-wise product,
     which run JVM-side per row; the normalizer leaves a zero vector as it is.
     """
     rows = sorted(vocabulary.select("index", "term", "idf").collect(), key=lambda r: r["index"])
+    if not rows:
+        return texts.select("appid", F.array().cast("array<double>").alias("vec"))
     terms = with_terms(texts, stop_words)
     counts = CountVectorizerModel.from_vocabulary([r["term"] for r in rows], inputCol="terms",
                                                   outputCol="_tf").transform(terms)

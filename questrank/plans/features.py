@@ -8,13 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics as an
 from ..operators import embeddings as em
+from ..operators import feature_store
 from ..operators import item_vectors as iv
 from ..operators import similarity as sim
 from ..operators import text_features as tf
 from ..session import cut_lineage, shared_dir
-from ..streaming.sinks import table_exists
 from ..sources.tables import read_table
 from .common import built_once, eligible
 
@@ -67,28 +66,13 @@ def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_features(spark: SparkSession, data_dir: str, root: str | None = None, k: int = 10,
                          size: int = 100) -> DataFrame:
-    """Build and store TF-IDF vectors and top-k neighbours, or reuse stored ones.
+    """Every eligible item's ``k`` most similar others, from features stored at ``root``.
 
-    Stored tables live under ``root/kind=tfidf/fingerprint=<hash>``: the hash
-    covers every eligible item's id and text plus the vocabulary size and k,
-    so any changed text, added or removed item or parameter builds anew.  If
-    only the neighbours are missing they are rebuilt from the stored vectors.
+    Unchanged texts read what is stored; a few changed ones only renew what
+    they affect (see ``operators.feature_store``).
     """
-    base = root or os.path.join(shared_dir(spark), "features")
-    catalog = cut_lineage(eligible(spark, data_dir))
-    texts = cut_lineage(tf.item_text(catalog))
-    fp = an.catalog_fingerprint(texts.withColumn("params", F.lit(f"size={size};k={k}")),
-                                ["appid", "text", "params"]).first()["fingerprint"]
-    where = os.path.join(base, "kind=tfidf", f"fingerprint={fp}")
-    vec_path, nb_path = os.path.join(where, "vectors"), os.path.join(where, "neighbours")
-    if not table_exists(spark, vec_path):
-        vocab = cut_lineage(tf.tfidf_vocabulary(texts, size))
-        tf.tfidf_vectors(texts, vocab).write.mode("overwrite").parquet(vec_path)
-    vectors = spark.read.parquet(vec_path)
-    if not table_exists(spark, nb_path):
-        res = sim.cosine_top_k(vectors.withColumnRenamed("appid", "qid"), vectors, k=k, exclude_self=True)
-        res.select(F.col("qid").alias("seed"), "rank", "appid", "sim").write.mode("overwrite").parquet(nb_path)
-    return spark.read.parquet(nb_path)
+    texts = cut_lineage(tf.item_text(eligible(spark, data_dir)))
+    return feature_store.stored_neighbours(texts, root or os.path.join(shared_dir(spark), "features"), k, size)
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
