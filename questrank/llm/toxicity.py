@@ -143,16 +143,15 @@ def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, max_toxic: int =
           max_unlabelled: int = 8000, max_features: int = 4096) -> tuple[np.ndarray, float]:
     """Weights of all feature buckets and the intercept, from texts of ``docs``.
 
-    ``toxic_ids`` (doc_id) are the confirmed examples; every other text is
-    unlabelled.  At most ``max_toxic`` and ``max_unlabelled`` texts are used,
-    drawn by a hash of their ids.  Without any toxic or any other text, all
+    ``toxic_ids`` (doc_id) are the confirmed examples.  The unlabelled texts
+    are drawn from all documents, so ``prior`` is the share of toxic ones among them.  At most ``max_toxic`` and ``max_unlabelled`` texts are used,
+    drawn by a hash of their ids.  Without any toxic text, all
     weights are zero and every text scores the prior.
     """
     spark = docs.sparkSession
     draw = F.xxhash64("doc_id")
     toxic = toxic_ids.select("doc_id").distinct().orderBy(draw, "doc_id").limit(max_toxic)
-    rest = (docs.select("doc_id").join(toxic_ids, "doc_id", "left_anti").distinct()
-            .orderBy(draw, "doc_id").limit(max_unlabelled))
+    rest = docs.select("doc_id").distinct().orderBy(draw, "doc_id").limit(max_unlabelled)
     ids = stored(toxic.withColumn("toxic", F.lit(True)).unionByName(rest.withColumn("toxic", F.lit(False))),
                  "training-ids")
     # The ids are bounded by the two limits, so they can go to every task.

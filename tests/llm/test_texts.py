@@ -182,6 +182,9 @@ def test_toxicity_on_held_out_documents(spark, small_dir):
     test = scored.where("held_out").join(labels, "doc_id").select("toxic", "predicted").toPandas()
     found = test[test.predicted == 1]
     assert (found.toxic == 1).mean() > 0.85 and (found.toxic == 1).sum() > 0.6 * (test.toxic == 1).sum()
+    # Scores of all texts, not only of those without a toxic label, average to the share of toxic ones.
+    learned = labels.join(scored.where("not held_out"), "doc_id", "left_semi").agg({"toxic": "avg"}).first()[0]
+    assert scored.agg({"score": "avg"}).first()[0] == pytest.approx(learned, abs=1e-4)
 
 
 def test_toxicity_without_examples(spark):
