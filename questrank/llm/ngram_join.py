@@ -12,7 +12,8 @@ must occur in a minimum number T of the inverted lists of its shingles.  The
 short lists are merged with a heap; the long ones, at most T - 1, are only
 probed by binary search for the documents that the merge found (DivideSkip).
 A found partner leaves the index, as it is then reachable, so a group of many
-copies takes little more than one search.
+copies takes little more than one search.  How many partners each document has
+is then counted over the whole group, without writing out the pairs.
 """
 
 from __future__ import annotations
@@ -147,7 +148,7 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles, sizes = shingle_sets(piece["text"])
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": piece["doc_id"], "wanted": piece["wanted"], "set_id": _set_ids(shingles, sizes),
+                "doc_id": piece["doc_id"], "wanted": piece["wanted"], "copies": piece["copies"], "set_id": _set_ids(shingles, sizes),
                 "shingles": pa.ListArray.from_arrays(offsets, shingles.view(np.int64))})
 
 
@@ -204,14 +205,33 @@ class OccurrenceIndex:
                 waiting += found.tolist()
                 yield from ((first, int(d)) for d in found)
 
+    def partner_counts(self, copies: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """For every document the ``copies`` of all similar ones; between two parts, only of those in the other part."""
+        counts, one_part = np.zeros(len(self.sizes), np.int64), (part == part[0]).all()
+        for doc, codes in enumerate(self.shingles):
+            lists = [self.docs[s:s + n] for s, n in zip(self.starts[codes], self.lengths[codes]) if n > 1]
+            if not lists:
+                continue
+            shared = np.bincount(np.concatenate(lists), minlength=len(self.sizes))
+            similar = (100 + self.percent) * shared >= self.percent * (self.sizes[doc] + self.sizes)
+            similar &= part != part[doc] if not one_part else np.arange(len(part)) != doc
+            counts[doc] = copies[similar].sum()
+        return counts
+
 
 def _link_group(table: pa.Table) -> pa.Table:
+    """Links (a, b), and for every document a row (a, partners)."""
     ids = table["doc_id"].to_numpy()
     sets = table["shingles"].combine_chunks()
     ends = np.cumsum(pc.list_value_length(sets).to_numpy(zero_copy_only=False))
     index = OccurrenceIndex(np.split(sets.flatten().to_numpy(), ends[:-1]))
     links = np.array(list(index.links()), np.int64).reshape(-1, 2)
-    return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+    pair = table["pair"][0].as_py()
+    whole = pair["first"] == pair["second"] or len(pc.unique(table["part"])) > 1  # else the other part has no documents
+    partners = index.partner_counts(table["copies"].to_numpy(), table["part"].to_numpy()) if whole else np.zeros(len(ids), np.int64)
+    return pa.table({"a": np.concatenate([ids[links[:, 0]], ids]),
+                     "b": pa.chunked_array([pa.array(ids[links[:, 1]]), pa.nulls(len(ids), pa.int64())]),
+                     "partners": pa.chunked_array([pa.nulls(len(links), pa.int64()), pa.array(partners)])})
 
 
 def similar_groups(sets: DataFrame) -> DataFrame:
@@ -229,8 +249,9 @@ def similar_groups(sets: DataFrame) -> DataFrame:
 
 
 def find_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between ``sets`` (doc_id, shingles) that connect all that similar pairs connect.
+    """Links (a, b) between ``sets`` (doc_id, copies, shingles) that connect all that similar pairs connect.
 
+    Rows without ``b`` say how many ``partners`` the document has, each weighted with its copies.
     A group of more than ``GROUP_SHINGLES`` shingles is cut into parts, and
     every pair of parts is searched by a task of its own.
     """
@@ -240,16 +261,17 @@ def find_links(sets: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda p: F.struct(F.least(p, own).alias("first"), F.greatest(p, own).alias("second")))
-    dealt = members.join(totals, "component").withColumn("pair", F.explode(pairs))
-    return (dealt.select("component", "pair", "doc_id", "shingles").groupBy("component", "pair")
-            .applyInArrow(_link_group, "a long, b long"))
+    dealt = members.join(totals, "component").withColumn("part", own).withColumn("pair", F.explode(pairs))
+    return (dealt.select("component", "pair", "part", "doc_id", "copies", "shingles").groupBy("component", "pair")
+            .applyInArrow(_link_group, "a long, b long, partners long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For every row of ``docs`` (doc_id, text, ...) its set size and near-duplicate class.
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id that can
-    be reached over links of at least 80 % similarity.  Texts without words
+    Returns doc_id, n_shingles, component_id, the smallest doc_id that can
+    be reached over links of at least 80 % similarity, and n_links, the number
+    of other rows that the text is linked with, equal ones included.  Texts without words
     (null, empty, only white space) have no shingles and are linked with
     nothing.  Rows that share a doc_id count as one document.  A null doc_id
     can't name a class: such a row gets its partners' class, or null.  An empty
@@ -263,19 +285,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own = (sketch.where("part is not null").select("part", "shingles", "owners", F.lit(parts).alias("parts"))
            .groupBy("part").applyInArrow(_count_own, "bin long, sets binary, own binary")
            .groupBy("bin").applyInArrow(_sum_own, "set_id long, own long"))
-    classes = stored(rows.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id")),
-                     "classes")
+    classes = stored(rows.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "classes")
     few = F.coalesce("own", F.lit(0)) <= F.col("n_shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100)
     candidates = (classes.join(own, "set_id", "left").where(few & F.col("doc_id").isNotNull())
-                  .select("doc_id", F.col("set_id").alias("wanted")))
+                  .select("doc_id", F.col("set_id").alias("wanted"), "copies"))
     sets = stored(docs.select("doc_id", "text").join(candidates, "doc_id")
-                  .mapInArrow(_read_sets, "doc_id long, wanted long, set_id long, shingles array<long>")
-                  .where("set_id = wanted").select("doc_id", "shingles").dropDuplicates(["doc_id"]), "candidates")
-    reached = connected_components(find_links(sets)).withColumnRenamed("node", "doc_id")
-    labels = classes.join(reached, "doc_id", "left").select(
-        "set_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-    return (rows.join(labels, ["set_id", "n_shingles"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+                  .mapInArrow(_read_sets, "doc_id long, wanted long, copies long, set_id long, shingles array<long>")
+                  .where("set_id = wanted").select("doc_id", "copies", "shingles").dropDuplicates(["doc_id"]), "candidates")
+    links = stored(find_links(sets), "similar")
+    reached = connected_components(links.where("b is not null").select("a", "b")).withColumnRenamed("node", "doc_id")
+    partners = links.where("b is null").groupBy(F.col("a").alias("doc_id")).agg(F.sum("partners").alias("partners"))
+    labels = classes.join(reached, "doc_id", "left").join(partners, "doc_id", "left").select(
+        "set_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
+    return rows.join(labels, ["set_id", "n_shingles"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from questrank.llm import ngram_join
 from questrank.llm.exact_dedup import deduplicate
 from questrank.llm.graph import connected_components
 from questrank.llm.ngram_join import OccurrenceIndex, near_duplicates
@@ -77,7 +79,9 @@ def test_occurrence_search_finds_all_links():
         assert _components(range(25), index.links()) == _components(range(25), links)
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("group_shingles", [4_000_000, 500])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, group_shingles):
+    monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", group_shingles)  # small ones cut groups into parts
     rng = random.Random(3)
     words = [f"w{i}" for i in range(300)]
     common = " ".join(rng.choices(words, k=40))
@@ -88,6 +92,7 @@ def test_near_duplicates_match_all_pairs(spark):
         for _ in range(rng.randint(1, 9)):
             edited = [w if rng.random() > 0.012 else rng.choice(words) for w in base]
             rows.append((len(rows), " ".join(edited) + (f"\n{common}" if group % 3 == 0 else "")))
+    rows += [(2000 + i, text) for i, (_, text) in enumerate(rows[9:30:2])]
     rng.shuffle(rows)
     sets = {}
     for i, text in rows:
@@ -95,8 +100,9 @@ def test_near_duplicates_match_all_pairs(spark):
         sets[i] = {tuple(ws[k:k + 5]) for k in range(max(1, len(ws) - 4))} if ws else set()
     links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and sets[b] and _similar(sets[a], sets[b])]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, component string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
-    assert got == {i: (len(sets[i]), c) for i, c in _components(sets, links).items()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_duplicates(docs).collect()}
+    partners = Counter(i for link in links for i in link)
+    assert got == {i: (len(sets[i]), c, partners[i]) for i, c in _components(sets, links).items()}
 
 
 def test_near_duplicates_of_nothing(spark):
