@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate class."""
-    surplus = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    surplus = near_duplicates(docs, count_links=False).where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -220,12 +220,14 @@ class OccurrenceIndex:
 
 
 def _link_group(table: pa.Table) -> pa.Table:
-    """Links (a, b), and for every document a row (a, partners)."""
+    """Links (a, b), and for every document a row (a, partners) if its ``copies`` are given."""
     ids = table["doc_id"].to_numpy()
     sets = table["shingles"].combine_chunks()
     ends = np.cumsum(pc.list_value_length(sets).to_numpy(zero_copy_only=False))
     index = OccurrenceIndex(np.split(sets.flatten().to_numpy(), ends[:-1]))
     links = np.array(list(index.links()), np.int64).reshape(-1, 2)
+    if "copies" not in table.column_names:
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]], "partners": pa.nulls(len(links), pa.int64())})
     pair = table["pair"][0].as_py()
     whole = pair["first"] == pair["second"] or len(pc.unique(table["part"])) > 1  # else the other part has no documents
     partners = index.partner_counts(table["copies"].to_numpy(), table["part"].to_numpy()) if whole else np.zeros(len(ids), np.int64)
@@ -252,6 +254,7 @@ def find_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between ``sets`` (doc_id, copies, shingles) that connect all that similar pairs connect.
 
     Rows without ``b`` say how many ``partners`` the document has, each weighted with its copies.
+    There are none if ``sets`` has no copies.
     A group of more than ``GROUP_SHINGLES`` shingles is cut into parts, and
     every pair of parts is searched by a task of its own.
     """
@@ -262,16 +265,18 @@ def find_links(sets: DataFrame) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda p: F.struct(F.least(p, own).alias("first"), F.greatest(p, own).alias("second")))
     dealt = members.join(totals, "component").withColumn("part", own).withColumn("pair", F.explode(pairs))
-    return (dealt.select("component", "pair", "part", "doc_id", "copies", "shingles").groupBy("component", "pair")
+    return (dealt.select("component", "pair", "part", *sets.columns).groupBy("component", "pair")
             .applyInArrow(_link_group, "a long, b long, partners long"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, count_links: bool = True) -> DataFrame:
     """For every row of ``docs`` (doc_id, text, ...) its set size and near-duplicate class.
 
     Returns doc_id, n_shingles, component_id, the smallest doc_id that can
     be reached over links of at least 80 % similarity, and n_links, the number
-    of other rows that the text is linked with, equal ones included.  Texts without words
+    of other rows that the text is linked with, equal ones included.  Counting
+    takes time that grows with the square of a group of different texts; without ``count_links`` it
+    is left out, and so is the column.  Texts without words
     (null, empty, only white space) have no shingles and are linked with
     nothing.  Rows that share a doc_id count as one document.  A null doc_id
     can't name a class: such a row gets its partners' class, or null.  An empty
@@ -293,15 +298,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(docs.select("doc_id", "text").join(candidates, "doc_id")
                   .mapInArrow(_read_sets, "doc_id long, wanted long, copies long, set_id long, shingles array<long>")
                   .where("set_id = wanted").select("doc_id", "copies", "shingles").dropDuplicates(["doc_id"]), "candidates")
-    links = stored(find_links(sets), "similar")
+    links = stored(find_links(sets if count_links else sets.drop("copies")), "similar")
     reached = connected_components(links.where("b is not null").select("a", "b")).withColumnRenamed("node", "doc_id")
     partners = links.where("b is null").groupBy(F.col("a").alias("doc_id")).agg(F.sum("partners").alias("partners"))
     labels = classes.join(reached, "doc_id", "left").join(partners, "doc_id", "left").select(
         "set_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
-    return rows.join(labels, ["set_id", "n_shingles"], "left").select(
+    found = rows.join(labels, ["set_id", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return found if count_links else found.drop("n_links")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

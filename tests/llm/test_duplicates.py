@@ -103,6 +103,8 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, group_shingles):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_duplicates(docs).collect()}
     partners = Counter(i for link in links for i in link)
     assert got == {i: (len(sets[i]), c, partners[i]) for i, c in _components(sets, links).items()}
+    uncounted = near_duplicates(docs, count_links=False).collect()
+    assert {tuple(r) for r in uncounted} == {(i, n, c) for i, (n, c, _) in got.items()}
 
 
 def test_near_duplicates_of_nothing(spark):
