@@ -22,7 +22,7 @@ def session_totals(sessions: DataFrame) -> DataFrame:
 
 
 def run_session_stats(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      max_files: int | None = None, file_glob: str | None = None) -> DataFrame:
+                      max_files: int | None = None) -> DataFrame:
     """Process every session file under ``source`` (available now) and return the current totals.
 
     Updated users of each micro-batch are appended to ``out`` in their own
@@ -31,8 +31,6 @@ def run_session_stats(spark: SparkSession, source: str, out: str, checkpoint: st
     reader = spark.readStream.schema(SESSION_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     totals = session_totals(reader.parquet(source))
     query = (totals.writeStream.outputMode("update")
              .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from questrank.operators import history as h
-from questrank.plans import features, ingest
+from questrank.plans import features, ingest, streams
 from questrank.sources import payloads as pl
 from questrank.sources import catalog_files as cf
 from questrank.sources.catalog_files import PAYLOAD_SCHEMA
@@ -63,6 +63,19 @@ def test_user_state_stream_equals_batch(spark, small_dir):
     assert _rows(streamed) == _rows(batch.select(*cols))
 
 
+def _folder_tables(spark, small_dir, name):
+    """A data folder where the table is a folder of several files."""
+    data = tempfile.mkdtemp(prefix="folder-tables-")
+    spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).repartition(3).write.parquet(
+        os.path.join(data, f"{name}.parquet"))
+    return data
+
+
+def test_user_state_stream_reads_a_table_of_several_files(spark, small_dir):
+    data = _folder_tables(spark, small_dir, "interactions")
+    assert _rows(streams.stream_user_state(spark, data)) == _rows(streams.stream_user_state(spark, small_dir))
+
+
 def test_user_state_counts_late_events(spark):
     schema = us.EVENT_SCHEMA
     t0 = dt.datetime(2024, 1, 1)
