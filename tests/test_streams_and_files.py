@@ -76,6 +76,12 @@ def test_user_state_stream_reads_a_table_of_several_files(spark, small_dir):
     assert _rows(streams.stream_user_state(spark, data)) == _rows(streams.stream_user_state(spark, small_dir))
 
 
+def test_session_stream_reads_a_table_of_several_files(spark, small_dir):
+    data = _folder_tables(spark, small_dir, "sessions")
+    sessions = spark.read.parquet(os.path.join(small_dir, "sessions.parquet"))
+    assert _rows(streams.stream_session_stats(spark, data)) == _rows(h.session_stats(sessions))
+
+
 def test_user_state_counts_late_events(spark):
     schema = us.EVENT_SCHEMA
     t0 = dt.datetime(2024, 1, 1)
