@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from questrank.operators import similarity as sim
@@ -30,6 +32,32 @@ def test_tiled_cosine_matches_brute_force(spark):
         assert [a for _, a in sorted(got_lists[q])] == expect
 
 
+@pytest.mark.parametrize("scorer", ["cosine", "hybrid"])
+def test_few_pairs_of_a_tile_are_scored_exactly(monkeypatch, scorer):
+    rng, scored = np.random.default_rng(1), []
+    vecs = rng.random((6_000, 20)) * (rng.random((6_000, 20)) < 0.4)
+    vecs /= np.maximum(np.linalg.norm(vecs, axis=1, keepdims=True), 1e-12)
+    vecs[3_000:3_100] = vecs[:100]
+    quality, best = rng.integers(0, 11, 6_000) / 10, rng.uniform(0.8, 1, 200)
+    similarities = sim._Scorer.similarities
+
+    def counted(self, vec, rows, items):
+        scored.append(len(rows))
+        return similarities(self, vec, rows, items)
+    monkeypatch.setattr(sim._Scorer, "similarities", counted)
+    left = pd.DataFrame({"qid": range(200), "vec": list(vecs[:200]), "best": best})
+    right = pd.DataFrame({"appid": range(6_000), "ivec": list(vecs), "quality_norm": quality}).sample(frac=1, random_state=1)
+    got = sim._tile_top_k(10, True, scorer, 0.7, 0.3, 256)(left, right).groupby("qid")["appid"].agg(set)
+
+    score = vecs[:200] @ vecs.T
+    if scorer == "hybrid":
+        score = 0.7 * (score + 1) / (best[:, None] + 1 + 1e-10) + 0.3 * quality
+    score[range(200), range(200)] = -np.inf
+    expected = np.argsort(-score.round(9), axis=1, kind="stable")[:, :10]
+    assert [got[q] for q in range(200)] == [set(row) for row in expected.tolist()]
+    assert sum(scored) < 0.05 * score.size
+
+
 def test_hybrid_worked_example(spark):
     # Seed 1 (quality 50); B=2 has cosine 0.8 and quality 40; C=3 has cosine 0.2 and quality 90.
     b = [0.8, 0.6, 0.0]
