@@ -58,6 +58,29 @@ def test_few_pairs_of_a_tile_are_scored_exactly(monkeypatch, scorer):
     assert sum(scored) < 0.05 * score.size
 
 
+@pytest.mark.parametrize("later_is_closer", [False, True])
+def test_tile_sorts_seldom_unless_many_candidates_wait(monkeypatch, later_is_closer):
+    rng, sorted_rows, best_rows = np.random.default_rng(2), [], sim._best_rows
+    vecs = rng.random((8_000, 12))
+    if later_is_closer:
+        vecs[:, 0] += np.linspace(9, 0, 8_000)
+    vecs /= np.linalg.norm(vecs, axis=1, keepdims=True)
+
+    def counted(rows, *others):
+        sorted_rows.append(len(rows))
+        return best_rows(rows, *others)
+    monkeypatch.setattr(sim, "_best_rows", counted)
+    queries = vecs[-64:]
+    left = pd.DataFrame({"qid": range(-64, 0), "vec": list(queries)})
+    right = pd.DataFrame({"appid": range(8_000), "ivec": list(vecs)})
+    got = sim._tile_top_k(5, False, "cosine", 0.7, 0.3, 64)(left, right).groupby("qid")["appid"].agg(set)
+    expected = np.argsort(-(queries @ vecs.T).round(9), axis=1, kind="stable")[:, :5]
+    assert [got[q] for q in range(-64, 0)] == [set(row) for row in expected.tolist()]
+    # At most what waits, one more piece of 256 items, and the best so far.
+    assert max(sorted_rows) <= 64 * (4 * 5 + 256 + 5)
+    assert later_is_closer or len(sorted_rows) <= 12
+
+
 def test_hybrid_worked_example(spark):
     # Seed 1 (quality 50); B=2 has cosine 0.8 and quality 40; C=3 has cosine 0.2 and quality 90.
     b = [0.8, 0.6, 0.0]
