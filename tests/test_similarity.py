@@ -58,6 +58,31 @@ def test_few_pairs_of_a_tile_are_scored_exactly(monkeypatch, scorer):
     assert sum(scored) < 0.05 * score.size
 
 
+def test_zero_vectors_take_their_first_items_without_scoring_all(monkeypatch):
+    rng, scored, similarities = np.random.default_rng(3), [], sim._Scorer.similarities
+    vecs = rng.random((5_000, 8))
+    vecs /= np.linalg.norm(vecs, axis=1, keepdims=True)
+    vecs[:40] = 0
+
+    def counted(self, vec, rows, items):
+        scored.append(len(rows))
+        return similarities(self, vec, rows, items)
+    monkeypatch.setattr(sim._Scorer, "similarities", counted)
+    left = pd.DataFrame({"qid": range(40), "vec": list(vecs[:40])})
+    right = pd.DataFrame({"appid": range(5_000), "ivec": list(vecs)})
+    got = sim._tile_top_k(5, True, "cosine", 0.7, 0.3, 256)(left, right)
+    assert got.groupby("qid")["appid"].agg(list).to_dict() == {q: [i for i in range(6) if i != q][:5] for q in range(40)}
+    assert sum(scored) < 0.1 * 40 * 5_000
+
+
+def test_each_query_is_searched_once_however_many_a_tile_has():
+    vecs = np.random.default_rng(4).random((1_500, 6))
+    vecs /= np.linalg.norm(vecs, axis=1, keepdims=True)
+    left, right = (pd.DataFrame({name: range(1_500), vec: list(vecs)}) for name, vec in (("qid", "vec"), ("appid", "ivec")))
+    got = sim._tile_top_k(3, True, "cosine", 0.7, 0.3, 1_024)(left, right)
+    assert len(got) == 4_500 and not got.duplicated(["qid", "appid"]).any()
+
+
 @pytest.mark.parametrize("later_is_closer", [False, True])
 def test_tile_sorts_seldom_unless_many_candidates_wait(monkeypatch, later_is_closer):
     rng, sorted_rows, best_rows = np.random.default_rng(2), [], sim._best_rows
